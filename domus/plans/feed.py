@@ -167,7 +167,7 @@ def impute_numeric_defaults(spark: SparkSession, data_dir: str, as_of: dt.date =
 
 def impute_listings(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Every field of each deduplicated listing filled: categorical and numeric chains together."""
-    rows = deduplicated(spark, data_dir)
+    rows = deduplicated(spark, data_dir).checkpoint()
     filled = silver.impute_rows(rows, as_of, silver.imputation_statistics(rows))
     return filled.select("listing_id", "property_type", "country", "city", "neighborhood",
                          "surface_m2", "num_rooms", "num_bathrooms", "floor", "year_built", "price",

@@ -1,0 +1,74 @@
+"""Every job with a DuckDB statement of its result agrees with it on the sf0.01 tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from domus.plans import feed, feed_sql, gold, gold_sql, reports, reports_sql
+from tests.compare import assert_same, duck_tables
+
+CASES = {
+    "listings_by_country": (reports.listings_by_country, reports_sql.LISTINGS_BY_COUNTRY_SQL),
+    "avg_price_by_property_type": (reports.avg_price_by_property_type, reports_sql.AVG_PRICE_BY_PROPERTY_TYPE_SQL),
+    "layer_preview": (reports.layer_preview, reports_sql.LAYER_PREVIEW_SQL),
+    "segment_mix_by_country": (reports.segment_mix_by_country, reports_sql.SEGMENT_MIX_BY_COUNTRY_SQL),
+    "monthly_listing_trend": (reports.monthly_listing_trend, reports_sql.MONTHLY_LISTING_TREND_SQL),
+    "weekend_listing_share": (reports.weekend_listing_share, reports_sql.WEEKEND_LISTING_SHARE_SQL),
+    "days_on_market_by_segment": (reports.days_on_market_by_segment, reports_sql.DAYS_ON_MARKET_BY_SEGMENT_SQL),
+    "median_price_by_city": (reports.median_price_by_city, reports_sql.MEDIAN_PRICE_BY_CITY_SQL),
+    "neighborhood_share_of_city": (reports.neighborhood_share_of_city, reports_sql.NEIGHBORHOOD_SHARE_OF_CITY_SQL),
+    "top_cities_by_price_per_m2": (reports.top_cities_by_price_per_m2, reports_sql.TOP_CITIES_BY_PRICE_PER_M2_SQL),
+    "price_segment_counts": (reports.price_segment_counts, reports_sql.PRICE_SEGMENT_COUNTS_SQL),
+    "city_stats": (reports.city_stats, reports_sql.CITY_STATS_SQL),
+    "neighborhood_stats": (reports.neighborhood_stats, reports_sql.NEIGHBORHOOD_STATS_SQL),
+    "impossible_location_pairs": (reports.impossible_location_pairs, reports_sql.IMPOSSIBLE_LOCATION_PAIRS_SQL),
+    "layer_row_counts": (reports.layer_row_counts, reports_sql.LAYER_ROW_COUNTS_SQL),
+    "gold_dim_property": (gold.gold_dim_property, gold_sql.GOLD_DIM_PROPERTY_SQL),
+    "gold_dim_time": (gold.gold_dim_time, gold_sql.GOLD_DIM_TIME_SQL),
+    "gold_star_build": (gold.gold_star_build, gold_sql.GOLD_STAR_BUILD_SQL),
+    "check_relationships": (gold.check_relationships, gold_sql.CHECK_RELATIONSHIPS_SQL),
+    "check_unique_bronze_ids": (gold.check_unique_bronze_ids, gold_sql.CHECK_UNIQUE_BRONZE_IDS_SQL),
+    "check_not_null_bronze_ids": (gold.check_not_null_bronze_ids, gold_sql.CHECK_NOT_NULL_BRONZE_IDS_SQL),
+    "check_positive_measures": (gold.check_positive_measures, gold_sql.CHECK_POSITIVE_MEASURES_SQL),
+    "quality_report": (gold.quality_report, gold_sql.QUALITY_REPORT_SQL),
+    "quality_gate": (gold.quality_gate, gold_sql.QUALITY_GATE_SQL),
+    "dedup_latest": (feed.dedup_latest, feed_sql.DEDUP_LATEST_SQL),
+    "dedup_keep_first": (feed.dedup_keep_first, feed_sql.DEDUP_KEEP_FIRST_SQL),
+    "dedup_exact": (feed.dedup_exact, feed_sql.DEDUP_EXACT_SQL),
+    "repeated_row_counts": (feed.repeated_row_counts, feed_sql.REPEATED_ROW_COUNTS_SQL),
+    "null_profile": (feed.null_profile, feed_sql.NULL_PROFILE_SQL),
+    "unparsed_values_report": (feed.unparsed_values_report, feed_sql.UNPARSED_VALUES_REPORT_SQL),
+    "load_summary": (feed.load_summary, feed_sql.LOAD_SUMMARY_SQL),
+    "relisted_listings": (feed.relisted_listings, feed_sql.RELISTED_LISTINGS_SQL),
+    "location_name_variants": (feed.location_name_variants, feed_sql.LOCATION_NAME_VARIANTS_SQL),
+    "standardize_text_fields": (feed.standardize_text_fields, feed_sql.STANDARDIZE_TEXT_FIELDS_SQL),
+    "parse_numeric_fields": (feed.parse_numeric_fields, feed_sql.PARSE_NUMERIC_FIELDS_SQL),
+    "parse_price": (feed.parse_price, feed_sql.PARSE_PRICE_SQL),
+    "parse_price_symbols": (feed.parse_price_symbols, feed_sql.PARSE_PRICE_SYMBOLS_SQL),
+    "parse_listing_date": (feed.parse_listing_date, feed_sql.PARSE_LISTING_DATE_SQL),
+    "filter_valid_ranges": (feed.filter_valid_ranges, feed_sql.FILTER_VALID_RANGES_SQL),
+    "future_dated_listings": (feed.future_dated_listings, feed_sql.FUTURE_DATED_LISTINGS_SQL),
+    "global_medians": (feed.global_medians, feed_sql.GLOBAL_MEDIANS_SQL),
+    "city_modes": (feed.city_modes, feed_sql.CITY_MODES_SQL),
+    "global_modes": (feed.global_modes, feed_sql.GLOBAL_MODES_SQL),
+    "impute_categorical_modes": (feed.impute_categorical_modes, feed_sql.IMPUTE_CATEGORICAL_MODES_SQL),
+    "impute_numeric_defaults": (feed.impute_numeric_defaults, feed_sql.IMPUTE_NUMERIC_DEFAULTS_SQL),
+    "derive_listing_metrics": (feed.derive_listing_metrics, feed_sql.DERIVE_LISTING_METRICS_SQL),
+    "flag_outliers": (feed.flag_outliers, feed_sql.FLAG_OUTLIERS_SQL),
+    "listing_version_history": (feed.listing_version_history, feed_sql.LISTING_VERSION_HISTORY_SQL),
+    "listing_price_changes": (feed.listing_price_changes, feed_sql.LISTING_PRICE_CHANGES_SQL),
+}
+
+TABLES = ["listing_feed", "listing_clean", "csv_lines"]
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, folder, name):
+    job, sql = CASES[name]
+    con = duck_tables(folder, TABLES)
+    assert_same(job(spark, folder), con, sql)
