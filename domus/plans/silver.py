@@ -80,7 +80,8 @@ def finalize(filled: DataFrame, as_of: dt.date, run_ts: dt.datetime) -> DataFram
 
 
 def build_silver(bronze: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
-                 run_ts: dt.datetime = DEFAULT_RUN_TS, exact_medians: bool = True) -> DataFrame:
+                 run_ts: dt.datetime = DEFAULT_RUN_TS, exact_medians: bool = True,
+                 statistics=None) -> DataFrame:
     """The cleaned listings layer from bronze rows (any table with the bronze columns).
 
     The deduplicated, parsed rows feed four computations (two table-wide
@@ -88,5 +89,5 @@ def build_silver(bronze: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
     with a reliable checkpoint instead of recomputing the deduplication.
     """
     rows = deduplicated_rows(bronze).checkpoint()
-    statistics = imputation_statistics(rows, exact_medians)
+    statistics = statistics or imputation_statistics(rows, exact_medians)
     return finalize(impute_rows(rows, as_of, statistics), as_of, run_ts)
