@@ -54,7 +54,7 @@ def test_price_changes_and_versions_on_a_hot_key(spark):
     rows += [rows[3]]  # an exact copy of a delivery
     df = spark.createDataFrame(_feed(rows), FEED_DDL)
     changes = {(r.listing_id, r.source_line): (r.old_price, r.new_price)
-               for r in price_changes(df, line_bucket=8).collect()}
+               for r in price_changes(df, line_bucket=8, hot_key_rows=50).collect()}
     want, prev = {}, {}
     seen = set()
     for lid, load, line, price, _ in sorted(rows, key=lambda r: (r[1], f"f{r[1]}", r[2])):
@@ -69,7 +69,7 @@ def test_price_changes_and_versions_on_a_hot_key(spark):
         prev[lid] = p
     assert changes == want
 
-    versions = version_history(df, line_bucket=8).collect()
+    versions = version_history(df, line_bucket=8, hot_key_rows=50).collect()
     hot = sorted((r.version, r.valid_from, r.city, r.price, r.is_current) for r in versions if r.listing_id == "HOT")
     expect, last, seen = [], None, set()
     for lid, load, line, price, city in sorted(rows, key=lambda r: (r[1], r[2])):
@@ -83,3 +83,18 @@ def test_price_changes_and_versions_on_a_hot_key(spark):
     assert [list(v) for v in hot] == expect
     l1 = sorted((r.version, r.price) for r in versions if r.listing_id == "L1")
     assert l1 == [(1, "5"), (2, "6")]
+
+
+def test_hot_and_plain_paths_agree(spark):
+    rnd = random.Random(9)
+    rows = [(f"L{rnd.randint(0, 30)}", i // 40, i, rnd.choice(["1", "2"]), rnd.choice(["a", "b"]))
+            for i in range(600)]
+    df = spark.createDataFrame(_feed(rows), FEED_DDL)
+
+    def key(r):
+        return tuple((v is not None, v if v is not None else "") for v in r)
+
+    for job in (version_history, price_changes):
+        plain = sorted((tuple(r) for r in job(df, hot_key_rows=10**9).collect()), key=key)
+        blocked = sorted((tuple(r) for r in job(df, line_bucket=4, hot_key_rows=0).collect()), key=key)
+        assert plain == blocked
