@@ -19,7 +19,7 @@ from domus.operators.standardize import derive_metrics, parse_values, standardiz
 from domus.operators.stats import join_null_safe
 from domus.plans import silver
 from domus.schema import DEFAULT_AS_OF, DEFAULT_RUN_TS, FEED_COLUMNS
-from domus.session import work_dir
+from domus.session import stage, work_dir
 from domus.sources.tables import read_table, write_snapshot
 
 FEED = "listing_feed"
@@ -167,7 +167,7 @@ def impute_numeric_defaults(spark: SparkSession, data_dir: str, as_of: dt.date =
 
 def impute_listings(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Every field of each deduplicated listing filled: categorical and numeric chains together."""
-    rows = deduplicated(spark, data_dir).checkpoint()
+    rows = stage(deduplicated(spark, data_dir))
     filled = silver.impute_rows(rows, as_of, silver.imputation_statistics(rows))
     return filled.select("listing_id", "property_type", "country", "city", "neighborhood",
                          "surface_m2", "num_rooms", "num_bathrooms", "floor", "year_built", "price",

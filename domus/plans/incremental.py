@@ -21,6 +21,7 @@ from domus.operators.stats import join_null_safe
 from domus.plans import silver
 from domus.schema import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from domus.sources.tables import read_table
+from domus.session import stage
 
 
 def newest_deliveries(bronze: DataFrame) -> DataFrame:
@@ -53,9 +54,9 @@ def incremental_silver_refresh(spark: SparkSession, data_dir: str, as_of: dt.dat
     newest_load = feed.agg(F.max("load_id")).first()[0]
     old = feed.where(F.col("load_id") < F.lit(newest_load))
     new = feed.where(F.col("load_id") == F.lit(newest_load))
-    rows = silver.deduplicated_rows(old).checkpoint()
+    rows = stage(silver.deduplicated_rows(old))
     statistics = silver.imputation_statistics(rows)
-    previous = silver.finalize(silver.impute_rows(rows, as_of, statistics), as_of, run_ts).checkpoint()
-    latest = newest_deliveries(old).checkpoint()
+    previous = stage(silver.finalize(silver.impute_rows(rows, as_of, statistics), as_of, run_ts))
+    latest = stage(newest_deliveries(old))
     refreshed, _ = refresh_silver(previous, latest, new, statistics, as_of, run_ts)
     return refreshed

@@ -25,6 +25,7 @@ from domus.operators.impute import (city_modes, global_modes, impute_categorical
                                     impute_numerics, numeric_medians)
 from domus.operators.standardize import clean_rows
 from domus.schema import DEFAULT_AS_OF, DEFAULT_RUN_TS
+from domus.session import stage
 
 SILVER_COLUMNS = [
     "listing_id", "property_type", "country", "city", "neighborhood", "surface_m2", "num_rooms",
@@ -88,6 +89,6 @@ def build_silver(bronze: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
     statistics, the city modes and the final rows), so they are staged once
     with a reliable checkpoint instead of recomputing the deduplication.
     """
-    rows = deduplicated_rows(bronze).checkpoint()
+    rows = stage(deduplicated_rows(bronze))
     statistics = statistics or imputation_statistics(rows, exact_medians)
     return finalize(impute_rows(rows, as_of, statistics), as_of, run_ts)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -43,18 +43,37 @@ def build_session(master: str = "local[*]", app_name: str = "domus",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, choosing a local one only if unset."""
+    """Return the session's checkpoint folder.
+
+    The folder comes from ``spark.checkpoint.dir``, a location every executor
+    can reach.  Only a local-mode session without that setting gets a fresh
+    temporary folder of its own; a cluster session without it is an error,
+    since a machine-local folder would not survive the loss of that machine.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="domus-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, configured)
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` with a reliable checkpoint in the shared checkpoint folder.
+
+    Used where one intermediate result feeds several later steps: it is
+    computed once, and the lineage is cut so a lost executor costs a re-read,
+    not a recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path for one run's tables, below the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
