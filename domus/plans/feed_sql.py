@@ -318,3 +318,43 @@ WITH d AS (
 SELECT source_file, source_line, listing_id, ingestion_timestamp AS changed_at, prev AS old_price, p AS new_price
 FROM q WHERE prev IS NOT NULL AND p <> prev
 """
+
+_FILLED = f"""(
+WITH p AS {PARSED}, cm AS ({CITY_MODES_SQL}), gm AS ({GLOBAL_MODES_SQL}), m AS ({GLOBAL_MEDIANS_SQL})
+SELECT p.listing_id,
+  coalesce(p.property_type, cm.mode_property_type, gm.mode_property_type, 'unknown') AS property_type,
+  coalesce(p.country, cm.mode_country, gm.mode_country, 'UNKNOWN') AS country,
+  coalesce(p.city, gm.mode_city, 'UNKNOWN') AS city,
+  coalesce(p.neighborhood, cm.mode_neighborhood, 'UNKNOWN') AS neighborhood,
+  coalesce(p.surface_m2, m.median_surface) AS surface_m2,
+  coalesce(p.num_rooms::DOUBLE, m.median_rooms) AS num_rooms,
+  coalesce(p.num_bathrooms::DOUBLE, m.median_bathrooms) AS num_bathrooms,
+  coalesce(p.floor::DOUBLE, m.median_floor, 0) AS floor,
+  coalesce(p.year_built::DOUBLE, m.median_year, 2000) AS year_built,
+  coalesce(p.price, m.median_price, 100000) AS price,
+  coalesce(p.listing_date, {AS_OF}) AS listing_date,
+  coalesce(p.condition, cm.mode_condition, gm.mode_condition, 'unknown') AS condition,
+  coalesce(p.heating_type, cm.mode_heating_type, gm.mode_heating_type, 'unknown') AS heating_type,
+  coalesce(p.parking, 'NO') AS parking,
+  coalesce(p.energy_rating, cm.mode_energy_rating, gm.mode_energy_rating, 'UNKNOWN') AS energy_rating,
+  p.ingestion_timestamp
+FROM p LEFT JOIN cm ON p.city IS NOT DISTINCT FROM cm.city CROSS JOIN gm CROSS JOIN m)"""
+
+IMPUTE_LISTINGS_SQL = f"""
+SELECT listing_id, property_type, country, city, neighborhood, surface_m2, num_rooms, num_bathrooms, floor,
+       year_built, price, listing_date, condition, heating_type, parking, energy_rating
+FROM {_FILLED}
+"""
+
+SILVER_LISTINGS_SQL = f"""
+SELECT listing_id, property_type, country, city, neighborhood,
+  round(surface_m2)::INTEGER AS surface_m2, round(num_rooms)::INTEGER AS num_rooms,
+  round(num_bathrooms)::INTEGER AS num_bathrooms, round(floor)::INTEGER AS floor,
+  round(year_built)::INTEGER AS year_built, price, listing_date, condition, heating_type, parking,
+  energy_rating, year(listing_date)::INTEGER AS listing_year, month(listing_date)::INTEGER AS listing_month,
+  quarter(listing_date)::INTEGER AS listing_quarter, round(price / surface_m2, 2) AS price_per_m2,
+  (2026 - year_built)::DOUBLE AS property_age, ({AS_OF} - listing_date)::INTEGER AS days_on_market,
+  ingestion_timestamp, TIMESTAMPTZ '2026-07-01 00:00:00+00' AS processed_at
+FROM {_FILLED}
+WHERE {_RANGE_OK}
+"""
