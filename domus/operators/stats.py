@@ -4,9 +4,10 @@ Exact medians are computed by rank selection over distinct values, so no
 task ever holds a whole column or a whole hot group:
 
 1. count rows per (group, value), a map-side-combined aggregate;
-2. cut each group's distinct values into blocks at approximate quantiles;
-3. prefix-sum the block totals on the small per-block table;
-4. running-sum the counts inside each block and pick the rows that cover the
+2. for a group with many distinct values, cut them into blocks at
+   approximate quantiles and prefix-sum the block totals on the small
+   per-block table (other groups are one block);
+3. running-sum the counts inside each block and pick the rows that cover the
    middle rank(s).
 
 Modes pick the most frequent non-NULL value, ties to the smallest value.
@@ -46,19 +47,37 @@ def to_long(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str],
             .where(F.col(VALUE).isNotNull()))
 
 
-def exact_medians_long(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str],
-                       blocks: int = 64, accuracy: int = 1000) -> DataFrame:
-    """Exact median of each value column per group, as (group..., field, median, n) rows.
+# Groups with more distinct values than this are cut into blocks before the running sum.
+HOT_GROUP_VALUES = 200_000
 
-    With an even count the median is the mean of the two middle values.  NULLs
-    are ignored; a group with no value for a field yields no row for it.
-    """
-    keys = list(group_cols) + [FIELD]
-    long = to_long(df, group_cols, value_cols)
-    counts = long.groupBy(*keys, VALUE).agg(F.count(F.lit(1)).alias("cnt"))
+
+def _covering(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From per-value rows with [lo, hi) rank ranges and the group size n, the median per group."""
+    k1 = F.floor((F.col("n") - 1) / 2)
+    k2 = F.floor(F.col("n") / 2)
+
+    def covers(k: Column) -> Column:
+        return (F.col("lo") <= k) & (k < F.col("hi"))
+
+    picked = ranked.where(covers(k1) | covers(k2))
+    return (picked.groupBy(*keys).agg(
+        F.max(F.when(covers(k1), F.col(VALUE))).alias("__v1"),
+        F.max(F.when(covers(k2), F.col(VALUE))).alias("__v2"),
+        F.first("n").alias("n"))
+        .select(*keys, ((F.col("__v1") + F.col("__v2")) / 2).alias("median"), "n"))
+
+
+def _ranked_plain(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    by_group = Window.partitionBy(*keys)
+    running = by_group.orderBy(VALUE).rowsBetween(Window.unboundedPreceding, 0)
+    return (counts.withColumn("hi", F.sum("cnt").over(running))
+            .withColumn("lo", F.col("hi") - F.col("cnt"))
+            .withColumn("n", F.sum("cnt").over(by_group)))
+
+
+def _ranked_blocked(counts: DataFrame, keys: Sequence[str], blocks: int, accuracy: int) -> DataFrame:
     fractions = [i / blocks for i in range(1, blocks)]
-    bounds = counts.groupBy(*keys).agg(
-        F.percentile_approx(VALUE, fractions, accuracy).alias("bounds"))
+    bounds = counts.groupBy(*keys).agg(F.percentile_approx(VALUE, fractions, accuracy).alias("bounds"))
     blocked = (join_null_safe(counts, bounds, keys)
                .withColumn("blk", F.size(F.filter("bounds", lambda b: b < F.col(VALUE))))
                .drop("bounds"))
@@ -70,21 +89,32 @@ def exact_medians_long(df: DataFrame, group_cols: Sequence[str], value_cols: Seq
               .withColumn("n", F.sum("blk_cnt").over(by_group))
               .drop("blk_cnt"))
     in_block = Window.partitionBy(*keys, "blk").orderBy(VALUE).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (join_null_safe(blocked, totals, keys + ["blk"])
-              .withColumn("hi", F.col("offset") + F.sum("cnt").over(in_block))
-              .withColumn("lo", F.col("hi") - F.col("cnt")))
-    k1 = F.floor((F.col("n") - 1) / 2)
-    k2 = F.floor(F.col("n") / 2)
+    return (join_null_safe(blocked, totals, list(keys) + ["blk"])
+            .withColumn("hi", F.col("offset") + F.sum("cnt").over(in_block))
+            .withColumn("lo", F.col("hi") - F.col("cnt")))
 
-    def covers(k: Column) -> Column:
-        return (F.col("lo") <= k) & (k < F.col("hi"))
 
-    picked = ranked.where(covers(k1) | covers(k2))
-    return (picked.groupBy(*keys).agg(
-        F.max(F.when(covers(k1), F.col(VALUE))).alias("__v1"),
-        F.max(F.when(covers(k2), F.col(VALUE))).alias("__v2"),
-        F.first("n").alias("n"))
-        .select(*keys, ((F.col("__v1") + F.col("__v2")) / 2).alias("median"), "n"))
+def exact_medians_long(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str],
+                       blocks: int = 64, accuracy: int = 1000,
+                       hot_group_values: int = HOT_GROUP_VALUES) -> DataFrame:
+    """Exact median of each value column per group, as (group..., field, median, n) rows.
+
+    With an even count the median is the mean of the two middle values.  NULLs
+    are ignored; a group with no value for a field yields no row for it.  Rows
+    are first counted per distinct value.  Groups with at most
+    ``hot_group_values`` distinct values rank them in one window; larger
+    groups are cut into ``blocks`` blocks at approximate quantiles first, so no
+    task ever ranks a whole hot group.
+    """
+    keys = list(group_cols) + [FIELD]
+    counts = to_long(df, group_cols, value_cols).groupBy(*keys, VALUE).agg(F.count(F.lit(1)).alias("cnt"))
+    sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("__d"))
+    hot = sizes.where(F.col("__d") > F.lit(hot_group_values)).select(*keys)
+    cold_counts = join_null_safe(counts, hot, keys, "left_anti")
+    hot_counts = join_null_safe(counts, hot, keys, "left_semi")
+    plain = _covering(_ranked_plain(cold_counts, keys), keys)
+    blocked = _covering(_ranked_blocked(hot_counts, keys, blocks, accuracy), keys)
+    return plain.unionByName(blocked)
 
 
 def approx_medians_long(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str],

@@ -21,7 +21,10 @@ def test_exact_medians_match_brute_force(spark):
     rows.append(("even", 4.0, None))
     df = spark.createDataFrame(rows, "g string, v double, w double")
     got = {(r.g, r.field): r.median for r in
-           stats.exact_medians_long(df, ["g"], ["v", "w"], blocks=4, accuracy=100).collect()}
+           stats.exact_medians_long(df, ["g"], ["v", "w"], blocks=4, accuracy=100, hot_group_values=3).collect()}
+    plain = {(r.g, r.field): r.median for r in
+             stats.exact_medians_long(df, ["g"], ["v", "w"], hot_group_values=10**9).collect()}
+    assert plain == got
     want = {}
     for g in {r[0] for r in rows}:
         for idx, f in ((1, "v"), (2, "w")):
