@@ -38,23 +38,25 @@ def _gate(report: DataFrame, stop_on_error: bool) -> None:
 def run_medallion(spark: SparkSession, input_folder: str | None, output_root: str,
                   as_of: dt.date = DEFAULT_AS_OF, run_ts: dt.datetime = DEFAULT_RUN_TS,
                   layers=LAYERS, stop_on_error: bool = False,
-                  lines: DataFrame | None = None) -> DataFrame:
+                  lines: DataFrame | None = None, drop_exact_copies: bool = False,
+                  silver_options: dict | None = None) -> DataFrame:
     """Run the chosen layers; returns (layer, name, value): stored row counts and check failures.
 
     ``lines`` may replace ``input_folder`` with a ready (file_name, line_no,
-    line) table of CSV lines.
+    line) table of CSV lines.  ``drop_exact_copies`` and ``silver_options``
+    (keyword arguments of ``build_silver``) select the documented variants.
     """
     run_id = new_run_id()
     if "bronze" in layers:
         source = lines if lines is not None else csv_lines.read_text_lines(spark, input_folder)
-        bronze, _ = load_bronze(spark, source, output_root, run_ts)
+        bronze, _ = load_bronze(spark, source, output_root, run_ts, drop_exact_copies)
     else:
         bronze = read_snapshot(spark, output_root, BRONZE_TABLE)
     bronze_checks = quality.run_checks(_BRONZE_CHECKS, {"listing_feed": bronze})
     _gate(bronze_checks, stop_on_error)
 
     if "silver" in layers:
-        built = build_silver(bronze, as_of, run_ts)
+        built = build_silver(bronze, as_of, run_ts, **(silver_options or {}))
         silver = spark.read.parquet(write_snapshot(built, output_root, SILVER_TABLE, run_id))
     else:
         silver = read_snapshot(spark, output_root, SILVER_TABLE)

@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domus.functions.metrics import days_on_market, price_per_m2, property_age
-from domus.operators.dedup import dedup_latest
-from domus.operators.filters import valid_row
+from domus.functions.numbers import parse_price_symbols
+from domus.operators.dedup import dedup_keep_first, dedup_latest
+from domus.operators.filters import flag_outliers, valid_row
 from domus.operators.impute import (city_modes, global_modes, impute_categoricals,
                                     impute_numerics, numeric_medians)
-from domus.operators.standardize import clean_rows
+from domus.operators.standardize import clean_rows, parse_values, standardize_text
 from domus.schema import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from domus.session import stage
 
@@ -39,9 +40,16 @@ _TYPED_COLUMNS = ["listing_id", "property_type", "country", "city", "neighborhoo
                   "condition", "heating_type", "parking", "energy_rating", "ingestion_timestamp"]
 
 
-def deduplicated_rows(bronze: DataFrame) -> DataFrame:
-    """Newest row per listing id, standardised and parsed, not yet imputed."""
-    return clean_rows(dedup_latest(bronze.select(*_TYPED_COLUMNS, "source_file", "source_line")))
+def deduplicated_rows(bronze: DataFrame, keep: str = "newest", price_parser=None) -> DataFrame:
+    """One row per listing id, standardised and parsed, not yet imputed.
+
+    ``keep="newest"`` keeps the newest delivery (the cleaning code's rule);
+    ``keep="first"`` keeps the first delivery, as the documentation describes.
+    ``price_parser`` swaps the price rule (for instance ``parse_price_symbols``).
+    """
+    picked = {"newest": dedup_latest, "first": dedup_keep_first}[keep]
+    rows = picked(bronze.select(*_TYPED_COLUMNS, "source_file", "source_line"))
+    return clean_rows(rows) if price_parser is None else parse_values(standardize_text(rows), price_parser)
 
 
 def imputation_statistics(rows: DataFrame, exact_medians: bool = True) -> tuple[DataFrame, dict, dict]:
@@ -58,9 +66,18 @@ def impute_rows(rows: DataFrame, as_of: dt.date, statistics=None) -> DataFrame:
     return impute_numerics(filled, as_of, medians)
 
 
-def finalize(filled: DataFrame, as_of: dt.date, run_ts: dt.datetime) -> DataFrame:
-    """Range-filter on the pre-cast values, then cast and derive the silver columns."""
-    kept = filled.where(valid_row(as_of))
+def finalize(filled: DataFrame, as_of: dt.date, run_ts: dt.datetime, outliers: str = "drop") -> DataFrame:
+    """Range-filter on the pre-cast values, then cast and derive the silver columns.
+
+    ``outliers="flag"`` keeps every row and adds ``outlier_reasons`` instead,
+    as the documentation describes.
+    """
+    if outliers == "drop":
+        kept = filled.where(valid_row(as_of))
+    elif outliers == "flag":
+        kept = flag_outliers(filled, as_of, "outlier_reasons")
+    else:
+        raise ValueError(f"outliers must be 'drop' or 'flag', not {outliers!r}")
 
     def to_int(c):
         return F.round(F.col(c)).cast("int")
@@ -77,18 +94,23 @@ def finalize(filled: DataFrame, as_of: dt.date, run_ts: dt.datetime) -> DataFram
         price_per_m2("price", "surface_m2").alias("price_per_m2"),
         property_age("year_built", as_of).alias("property_age"),
         days_on_market(d, as_of).alias("days_on_market"),
-        "ingestion_timestamp", F.lit(run_ts).cast("timestamp").alias("processed_at"))
+        "ingestion_timestamp", F.lit(run_ts).cast("timestamp").alias("processed_at"),
+        *(["outlier_reasons"] if outliers == "flag" else []))
 
 
 def build_silver(bronze: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
                  run_ts: dt.datetime = DEFAULT_RUN_TS, exact_medians: bool = True,
-                 statistics=None) -> DataFrame:
+                 statistics=None, keep: str = "newest", strip_currency_symbols: bool = False,
+                 outliers: str = "drop") -> DataFrame:
     """The cleaned listings layer from bronze rows (any table with the bronze columns).
 
-    The deduplicated, parsed rows feed four computations (two table-wide
+    The defaults follow the cleaning code; ``keep``, ``strip_currency_symbols``
+    and ``outliers`` select the documented variants.  The deduplicated,
+    parsed rows feed four computations (two table-wide
     statistics, the city modes and the final rows), so they are staged once
     with a reliable checkpoint instead of recomputing the deduplication.
     """
-    rows = stage(deduplicated_rows(bronze))
+    parser = parse_price_symbols if strip_currency_symbols else None
+    rows = stage(deduplicated_rows(bronze, keep, parser))
     statistics = statistics or imputation_statistics(rows, exact_medians)
-    return finalize(impute_rows(rows, as_of, statistics), as_of, run_ts)
+    return finalize(impute_rows(rows, as_of, statistics), as_of, run_ts, outliers)
