@@ -66,3 +66,28 @@ def test_plans_have_no_python_and_no_single_partition_window(spark, sf0001, job)
 def test_dedup_limits_before_the_shuffle(spark, sf0001):
     plan = _plan(feed.dedup_latest(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001, tmp_path):
+    from domus.plans.bronze import load_bronze_csv
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "a.csv").write_text(
+        "listing_id,property_type,country,city,neighborhood,surface_m2,num_rooms,num_bathrooms,floor,"
+        "year_built,price,listing_date,condition,heating_type,parking,energy_rating\n"
+        "L1,house,X,Y,Z,50,2,1,1,1990,100000,2026-06-01,good,gas,no,A", encoding="utf-8")
+
+    def run(lake):
+        bronze, _ = load_bronze_csv(spark, str(folder), str(tmp_path / lake))
+        stamp = bronze.select(F.col("ingestion_timestamp").cast("string")).first()[0]
+        clean = read_table(spark, sf0001, "listing_clean")
+        created = star.dim_time(clean, RUN_TS).select(F.unix_micros("created_at")).first()[0]
+        return stamp, created
+
+    before = run("a")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = run("b")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after == ("2026-07-01 00:00:00", 1782864000000000)
