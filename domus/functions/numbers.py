@@ -45,9 +45,12 @@ def safe_int(c) -> Column:
     """Parse a plain decimal rounded half away from zero to an int.
 
     The text is cast to an exact decimal first, so '2.5' is 3 and '-2.5' is -3,
-    and values outside the int range give NULL.
+    and values outside the int range give NULL.  A zero written with a huge
+    exponent ('0e400') overflows the decimal but is still 0.
     """
-    return plain_decimal_text(c).try_cast("decimal(38,0)").try_cast("int")
+    t = plain_decimal_text(c)
+    exact = t.try_cast("decimal(38,0)").try_cast("int")
+    return F.coalesce(exact, F.when(t.try_cast("double") == F.lit(0.0), F.lit(0)))
 
 
 def parse_price(c, strip: str = PRICE_STRIP) -> Column:
