@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from domus.functions import dates, numbers, text
+from domus.operators.stats import exact_medians_long, join_null_safe, widen
 from domus.schema import DATA_FIELDS
 
 
@@ -85,3 +86,38 @@ def location_name_variants(feed: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("n")))
     return per_raw.groupBy(F.col("std").alias("city")).agg(
         F.count(F.lit(1)).alias("variants"), F.sum("n").cast("bigint").alias("rows"))
+
+
+def out_of_order_loads(feed: DataFrame) -> DataFrame:
+    """Per load: its load time and whether an earlier load (smaller load_id) carries a later time.
+
+    Deduplication trusts load times, so a load stamped earlier than its
+    predecessors loses ties it should win; this report finds such loads.
+    The window runs over one row per load.
+    """
+    loads = feed.groupBy("load_id").agg(F.min("ingestion_timestamp").alias("ingestion_timestamp"),
+                                       F.max("ingestion_timestamp").alias("__last"))
+    earlier = Window.orderBy("load_id").rowsBetween(Window.unboundedPreceding, -1)
+    return (loads.withColumn("latest_earlier_timestamp", F.max("__last").over(earlier))
+            .select("load_id", "ingestion_timestamp", "latest_earlier_timestamp",
+                    F.coalesce(F.col("ingestion_timestamp") < F.col("latest_earlier_timestamp"),
+                               F.lit(False)).alias("out_of_order")))
+
+
+def arrival_delay(rows: DataFrame) -> DataFrame:
+    """Per load: rows with a parsed listing date and the days from that date to the load time.
+
+    ``rows`` carries ``load_id``, ``ingestion_timestamp`` and a parsed
+    ``listing_date``; the median is exact.
+    """
+    dated = (rows.where(F.col("listing_date").isNotNull())
+             .withColumn("delay_days", F.datediff(F.to_date("ingestion_timestamp"), "listing_date")))
+    summary = dated.groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("dated_rows"), F.min("delay_days").alias("min_delay_days"),
+        F.avg("delay_days").alias("avg_delay_days"), F.max("delay_days").alias("max_delay_days"),
+        F.count_if(F.col("delay_days") < 0).alias("dated_after_load"))
+    medians = widen(exact_medians_long(dated, ["load_id"], ["delay_days"]), ["load_id"],
+                    {"delay_days": "median_delay_days"})
+    return join_null_safe(summary, medians, ["load_id"], "left").select(
+        "load_id", "dated_rows", "min_delay_days", "median_delay_days", "avg_delay_days",
+        "max_delay_days", "dated_after_load")

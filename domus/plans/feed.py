@@ -82,6 +82,17 @@ def location_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.location_name_variants(read_feed(spark, data_dir, ["city"]))
 
 
+def out_of_order_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads whose load time is earlier than that of a load delivered before them."""
+    return profile.out_of_order_loads(read_feed(spark, data_dir, ["load_id", "ingestion_timestamp"]))
+
+
+def listing_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load: days from each row's listing date to its load time (one row per source position)."""
+    rows = positions(spark, data_dir, ["load_id", "ingestion_timestamp", "listing_date"])
+    return profile.arrival_delay(rows.withColumn("listing_date", dates.parse_listing_date("listing_date")))
+
+
 # --- record-level parsing ------------------------------------------------------------
 
 def standardize_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:

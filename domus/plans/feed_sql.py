@@ -358,3 +358,26 @@ SELECT listing_id, property_type, country, city, neighborhood,
 FROM {_FILLED}
 WHERE {_RANGE_OK}
 """
+
+
+OUT_OF_ORDER_LOADS_SQL = """
+WITH l AS (SELECT load_id, min(ingestion_timestamp) AS ts, max(ingestion_timestamp) AS last
+           FROM listing_feed GROUP BY load_id)
+SELECT load_id, ts AS ingestion_timestamp,
+       max(last) OVER (ORDER BY load_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+         AS latest_earlier_timestamp,
+       coalesce(ts < max(last) OVER (ORDER BY load_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false)
+         AS out_of_order
+FROM l
+"""
+
+LISTING_ARRIVAL_DELAY_SQL = f"""
+WITH d AS (
+  SELECT load_id, (ingestion_timestamp::DATE - {listing_date('listing_date')})::INTEGER AS delay
+  FROM {POSITIONS}
+)
+SELECT load_id, count(*)::BIGINT AS dated_rows, min(delay)::INTEGER AS min_delay_days,
+       median(delay)::DOUBLE AS median_delay_days, avg(delay) AS avg_delay_days,
+       max(delay)::INTEGER AS max_delay_days, count(*) FILTER (WHERE delay < 0)::BIGINT AS dated_after_load
+FROM d WHERE delay IS NOT NULL GROUP BY load_id
+"""

@@ -58,6 +58,8 @@ CASES = {
     "listing_version_history": (feed.listing_version_history, feed_sql.LISTING_VERSION_HISTORY_SQL),
     "listing_price_changes": (feed.listing_price_changes, feed_sql.LISTING_PRICE_CHANGES_SQL),
     "impute_listings": (feed.impute_listings, feed_sql.IMPUTE_LISTINGS_SQL),
+    "out_of_order_loads": (feed.out_of_order_loads, feed_sql.OUT_OF_ORDER_LOADS_SQL),
+    "listing_arrival_delay": (feed.listing_arrival_delay, feed_sql.LISTING_ARRIVAL_DELAY_SQL),
     "silver_listings": (feed.silver_listings, feed_sql.SILVER_LISTINGS_SQL),
 }
 
