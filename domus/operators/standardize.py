@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from domus.functions import dates, numbers, text
 from domus.functions.metrics import days_on_market, price_per_m2, property_age
