@@ -61,29 +61,56 @@ def failing_rows(df: DataFrame, predicate) -> DataFrame:
     return df.where(~F.coalesce(predicate, F.lit(False)))
 
 
-def _failures(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
-    df = tables[check.table]
-    if check.test == "unique":
-        counted = duplicate_values(df, check.column).agg(F.count(F.lit(1)).alias("failures"))
-    elif check.test == "not_null":
-        counted = df.agg(F.count_if(F.col(check.column).isNull()).alias("failures"))
-    elif check.test == "relationships":
-        orphans = orphan_keys(df, check.column, tables[check.parent], check.parent_column)
-        counted = orphans.agg(F.coalesce(F.sum("orphan_rows"), F.lit(0)).alias("failures"))
-    else:
-        raise ValueError(f"unknown test {check.test}")
-    return counted.select(F.lit(check.name).alias("check_name"),
-                          F.col("failures").cast("bigint").alias("failures"),
-                          F.lit(check.severity).alias("severity"))
+def _rows(df: DataFrame, entries: list[tuple[Check, object]]) -> DataFrame:
+    """One aggregate over ``df`` producing a (check_name, failures, severity) row per entry."""
+    items = F.explode(F.array(*[
+        F.struct(F.lit(c.name).alias("check_name"), F.coalesce(expr, F.lit(0)).cast("bigint").alias("failures"),
+                 F.lit(c.severity).alias("severity")) for c, expr in entries]))
+    return df.select(items.alias("__c")).select("__c.*")
+
+
+def _table_checks(checks: list[Check], tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """All checks of one table, sharing passes: a key column's uniqueness and NULL checks come
+    from one count per value, every other NULL check from one table-wide aggregate."""
+    df = tables[checks[0].table]
+    out = []
+    unique_cols = [c.column for c in checks if c.test == "unique"]
+    covered = set()
+    for col in unique_cols:
+        per_value = df.groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
+        entries = [(next(c for c in checks if c.test == "unique" and c.column == col),
+                    F.count_if(F.col(col).isNotNull() & (F.col("__n") > 1)))]
+        null_check = [c for c in checks if c.test == "not_null" and c.column == col]
+        if null_check:
+            covered.add(col)
+            entries.append((null_check[0], F.sum(F.when(F.col(col).isNull(), F.col("__n")))))
+        out.append(_rows(per_value.agg(*[e.alias(f"__e{i}") for i, (_, e) in enumerate(entries)]),
+                         [(c, F.col(f"__e{i}")) for i, (c, _) in enumerate(entries)]))
+    nulls = [c for c in checks if c.test == "not_null" and c.column not in covered]
+    if nulls:
+        agg = df.agg(*[F.count_if(F.col(c.column).isNull()).alias(f"__n{i}") for i, c in enumerate(nulls)])
+        out.append(_rows(agg, [(c, F.col(f"__n{i}")) for i, c in enumerate(nulls)]))
+    for c in checks:
+        if c.test == "relationships":
+            orphans = orphan_keys(df, c.column, tables[c.parent], c.parent_column)
+            out.append(_rows(orphans.agg(F.sum("orphan_rows").alias("__o")), [(c, F.col("__o"))]))
+        elif c.test not in ("unique", "not_null"):
+            raise ValueError(f"unknown test {c.test}")
+    return out
 
 
 def run_checks(checks: list[Check], tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per check: check_name, failures, passed, severity."""
-    parts = [_failures(c, tables) for c in checks]
+    """One row per check: check_name, failures, passed, severity (in the order given)."""
+    by_table: dict[str, list[Check]] = {}
+    for c in checks:
+        by_table.setdefault(c.table, []).append(c)
+    parts = [p for cs in by_table.values() for p in _table_checks(cs, tables)]
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    return report.select("check_name", "failures", (F.col("failures") == 0).alias("passed"), "severity")
+    order = F.array_position(F.array(*[F.lit(c.name) for c in checks]), F.col("check_name"))
+    return (report.select("check_name", "failures", (F.col("failures") == 0).alias("passed"), "severity")
+            .orderBy(order))
 
 
 def failed_checks(report: DataFrame) -> DataFrame:
