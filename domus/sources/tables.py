@@ -2,7 +2,8 @@
 
 Input folders hold one Parquet dataset per table, named ``<table>.parquet``.
 Stored layers are written as snapshots: every run writes a new folder
-``<root>/<table>/run_id=<id>`` and readers take the newest complete one.  A
+``<root>/<table>/run_id=<id>`` and readers take the newest one whose write
+finished (Spark's ``_SUCCESS`` marker is written last).  A
 rerun therefore replaces what readers see without deleting anything, and a
 failed write never leaves readers with half a table.
 """
@@ -58,11 +59,21 @@ def snapshot_ids(spark: SparkSession, root: str, table: str) -> list[str]:
     return sorted(r[0] for r in ids)
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether the write of ``path`` finished: Spark leaves its ``_SUCCESS`` marker last."""
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
 def read_snapshot(spark: SparkSession, root: str, table: str, run_id: str | None = None) -> DataFrame:
-    """Read one snapshot of ``table`` (the newest when ``run_id`` is None)."""
+    """Read one snapshot of ``table``: the given one, or the newest whose write finished."""
+    base = f"{root.rstrip('/')}/{table}"
     if run_id is None:
-        ids = snapshot_ids(spark, root, table)
-        if not ids:
+        run_id = next((i for i in reversed(snapshot_ids(spark, root, table))
+                       if committed(spark, f"{base}/{RUN_COLUMN}={i}")), None)
+        if run_id is None:
             raise FileNotFoundError(f"no stored snapshot of {table} below {root}")
-        run_id = ids[-1]
-    return spark.read.parquet(f"{root.rstrip('/')}/{table}/{RUN_COLUMN}={run_id}")
+    return spark.read.parquet(f"{base}/{RUN_COLUMN}={run_id}")

@@ -44,3 +44,15 @@ def test_gate_stops_before_the_cleaned_layer(spark, tmp_path):
         run_medallion(spark, folder, lake, stop_on_error=True)
     assert len(snapshot_ids(spark, lake, "bronze_listings")) == 1
     assert snapshot_ids(spark, lake, "stg_listings") == []
+
+
+def test_readers_skip_an_unfinished_snapshot(spark, tmp_path):
+    from domus.sources.tables import read_snapshot, write_snapshot
+    root = str(tmp_path / "lake")
+    write_snapshot(spark.range(3), root, "t", "20260101000000000000-a")
+    # an interrupted write: data files but no _SUCCESS marker (made up for the test)
+    partial = tmp_path / "lake" / "t" / "run_id=20260102000000000000-b"
+    spark.range(100, 105).coalesce(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
+        .parquet(str(partial))
+    assert not (partial / "_SUCCESS").exists()
+    assert sorted(r.id for r in read_snapshot(spark, root, "t").collect()) == [0, 1, 2]
