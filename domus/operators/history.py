@@ -17,6 +17,7 @@ from domus.functions.numbers import parse_price
 from domus.operators.dedup import distinct_positions
 from domus.operators.scan import keyed_previous, keyed_running_sum, split_hot_keys
 from domus.schema import CONTENT_FIELDS
+from domus.session import stage
 
 ORDER = ["ingestion_timestamp", "source_file", "source_line"]
 
@@ -65,9 +66,11 @@ def version_history(feed: DataFrame, fields: Sequence[str] = CONTENT_FIELDS,
     Ordinary listings are numbered with one window per listing; listings with
     more than ``hot_key_rows`` deliveries are cut into blocks first.
     """
-    rows = deliveries(feed).select("listing_id", *ORDER, *fields)
+    rows = stage(deliveries(feed).select("listing_id", *ORDER, *fields))
     cold, hot = split_hot_keys(rows, ["listing_id"], hot_key_rows)
-    numbered = [_versions_plain(cold, fields), _versions_blocked(hot, fields, line_bucket)]
+    numbered = [_versions_plain(cold, fields)]
+    if hot is not None:
+        numbered.append(_versions_blocked(hot, fields, line_bucket))
     versions = None
     for part in numbered:
         v = part.where(F.col("__new") == 1).select(
@@ -83,13 +86,14 @@ def version_history(feed: DataFrame, fields: Sequence[str] = CONTENT_FIELDS,
 
 def price_changes(feed: DataFrame, line_bucket: int = 1 << 14, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every delivery whose parsed price differs from the listing's previous priced delivery."""
-    rows = (deliveries(feed).select("listing_id", *ORDER, parse_price("price").alias("price"))
-            .where(F.col("price").isNotNull()))
+    rows = stage(deliveries(feed).select("listing_id", *ORDER, parse_price("price").alias("price"))
+                 .where(F.col("price").isNotNull()))
     cold, hot = split_hot_keys(rows, ["listing_id"], hot_key_rows)
     w = Window.partitionBy("listing_id").orderBy(*ORDER)
-    plain = cold.withColumn("prev_price", F.lag("price").over(w))
-    blocked = keyed_previous(hot, ["listing_id"], ORDER, _blocks(line_bucket), ["price"])
-    with_prev = plain.unionByName(blocked.select(*plain.columns))
+    with_prev = cold.withColumn("prev_price", F.lag("price").over(w))
+    if hot is not None:
+        blocked = keyed_previous(hot, ["listing_id"], ORDER, _blocks(line_bucket), ["price"])
+        with_prev = with_prev.unionByName(blocked.select(*with_prev.columns))
     return (with_prev.where(F.col("prev_price").isNotNull() & (F.col("price") != F.col("prev_price")))
             .select("source_file", "source_line", "listing_id",
                     F.col("ingestion_timestamp").alias("changed_at"),

@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from domus.session import stage
+
 FIELD = "field"
 VALUE = "value"
 
@@ -107,13 +109,15 @@ def exact_medians_long(df: DataFrame, group_cols: Sequence[str], value_cols: Seq
     task ever ranks a whole hot group.
     """
     keys = list(group_cols) + [FIELD]
-    counts = to_long(df, group_cols, value_cols).groupBy(*keys, VALUE).agg(F.count(F.lit(1)).alias("cnt"))
-    sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("__d"))
-    hot = sizes.where(F.col("__d") > F.lit(hot_group_values)).select(*keys)
-    cold_counts = join_null_safe(counts, hot, keys, "left_anti")
-    hot_counts = join_null_safe(counts, hot, keys, "left_semi")
-    plain = _covering(_ranked_plain(cold_counts, keys), keys)
-    blocked = _covering(_ranked_blocked(hot_counts, keys, blocks, accuracy), keys)
+    counts = stage(to_long(df, group_cols, value_cols).groupBy(*keys, VALUE)
+                   .agg(F.count(F.lit(1)).alias("cnt")))
+    hot = (counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("__d"))
+           .where(F.col("__d") > F.lit(hot_group_values)).select(*keys))
+    if hot.isEmpty():
+        return _covering(_ranked_plain(counts, keys), keys)
+    plain = _covering(_ranked_plain(join_null_safe(counts, hot, keys, "left_anti"), keys), keys)
+    blocked = _covering(_ranked_blocked(join_null_safe(counts, hot, keys, "left_semi"), keys, blocks, accuracy),
+                        keys)
     return plain.unionByName(blocked)
 
 
