@@ -156,6 +156,11 @@ def quality_report(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEF
 
 
 def quality_gate(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """The failed checks; an error-severity failure marks the run failed (see ``gate``)."""
-    report = quality.run_checks(DECLARED_CHECKS, checked_tables(spark, data_dir, run_ts))
-    return quality.failed_checks(report)
+    """The failed checks, computed on the stored star tables.
+
+    In a run, ``domus.operators.quality.enforce`` raises on an error-severity
+    failure so no later layer is written (see ``plans.medallion``); this job
+    returns the failures themselves.
+    """
+    tables = checked_tables(spark, data_dir, run_ts, work_dir(spark, "gate"))
+    return quality.failed_checks(quality.run_checks(DECLARED_CHECKS, tables))
