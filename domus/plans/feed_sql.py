@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the feed jobs in ``domus.plans.feed``.
+"""DuckDB SQL stating what the feed jobs in ``domus.plans.feed`` return.
 
 Each constant states what its job returns over the table ``listing_feed``,
 written independently of the Spark plan, so tests can compare the two.  The

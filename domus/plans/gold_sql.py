@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the gold jobs and checks in ``domus.plans.gold``.
+"""DuckDB SQL stating what the gold jobs and checks in ``domus.plans.gold`` return.
 
 Surrogate location keys are open values, so the checks here use the
 (country, city, neighborhood) triple they stand for; the tables named are

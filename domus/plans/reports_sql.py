@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the reports in ``domus.plans.reports``.
+"""DuckDB SQL stating what the reports in ``domus.plans.reports`` return.
 
 Each constant states what its report returns over the table ``listing_clean``
 in plain SQL, written independently of the Spark plan, so tests can compare

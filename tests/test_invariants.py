@@ -72,6 +72,7 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001, tmp_path)
     from domus.plans.bronze import load_bronze_csv
     folder = tmp_path / "in"
     folder.mkdir()
+    # a one-listing file made up for the test
     (folder / "a.csv").write_text(
         "listing_id,property_type,country,city,neighborhood,surface_m2,num_rooms,num_bathrooms,floor,"
         "year_built,price,listing_date,condition,heating_type,parking,energy_rating\n"

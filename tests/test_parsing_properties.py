@@ -93,10 +93,10 @@ def _strings(rnd, alphabet, n, max_len=12):
     return [None] + ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, max_len))) for _ in range(n)]
 
 
-def _check(spark, values, expr, reference):
+def _check(spark, values, expr, expected_of):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r[0] for r in df.select(expr(F.col("s"))).collect()]
-    bad = [(v, g, reference(v)) for v, g in zip(values, got) if g != reference(v)]
+    bad = [(v, g, expected_of(v)) for v, g in zip(values, got) if g != expected_of(v)]
     assert not bad, bad[:5]
 
 

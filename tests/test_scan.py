@@ -28,6 +28,7 @@ def test_blocked_prefix_sum_and_max(spark):
 
 
 def _feed(rows):
+    """Feed rows made up for the test from (listing id, load, line, price, city)."""
     base = dt.datetime(2026, 1, 1)
     out = []
     for lid, load, line, price, city in rows:

@@ -72,7 +72,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_sql_statement(spark, folder, name):
     job, sql = CASES[name]
     con = duck_tables(folder, TABLES)
     assert_same(job(spark, folder), con, sql)
