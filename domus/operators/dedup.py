@@ -50,9 +50,13 @@ def dedup_exact(df: DataFrame, data_columns: Sequence[str] = DATA_FIELDS) -> Dat
     """Remove exact copies: one row per distinct content, the earliest loaded.
 
     Rows are copies when equal in every data column, NULL equal to NULL (window
-    partitioning is null-safe).  Rerunning on the output changes nothing.
+    partitioning is null-safe).  A 64-bit hash of the content leads the
+    partition key, so sorting compares one long before any long text; equality
+    still rests on the columns themselves.  Rerunning on the output changes
+    nothing.
     """
-    return keep_first(df, list(data_columns), oldest_first())
+    hashed = df.withColumn("__content", F.xxhash64(*data_columns))
+    return keep_first(hashed, ["__content", *data_columns], oldest_first()).drop("__content")
 
 
 def repeated_rows(df: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
