@@ -92,3 +92,19 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001, tmp_path)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after == ("2026-07-01 00:00:00", 1782864000000000)
+
+
+def _formatted(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_filters_reach_the_scan_and_columns_are_pruned(spark, sf0001):
+    from domus.plans import gold
+    plan = _formatted(gold.check_unique_bronze_ids(spark, sf0001))
+    assert "PushedFilters: [IsNotNull(listing_id)]" in plan
+    assert "ReadSchema: struct<listing_id:string>" in plan
+    price_plan = _formatted(feed.parse_price(spark, sf0001))
+    scans = [line for line in price_plan.splitlines() if "ReadSchema" in line]
+    assert scans and all("description" not in s and "city" not in s for s in scans)
+    country_plan = _formatted(reports.listings_by_country(spark, sf0001))
+    assert all("price" not in s for s in country_plan.splitlines() if "ReadSchema" in s)
