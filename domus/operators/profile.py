@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domus.functions import dates, numbers, text
+from domus.operators.scan import blocked_prefix
 from domus.operators.stats import exact_medians_long, join_null_safe, widen
 from domus.schema import DATA_FIELDS
 
@@ -92,13 +93,16 @@ def out_of_order_loads(feed: DataFrame) -> DataFrame:
     """Per load: its load time and whether an earlier load (smaller load_id) carries a later time.
 
     Deduplication trusts load times, so a load stamped earlier than its
-    predecessors loses ties it should win; this report finds such loads.
-    The window runs over one row per load.
+    predecessors loses ties it should win; this report finds such loads.  The
+    running maximum over earlier loads is a blocked prefix scan over the
+    per-load table, so it stays parallel however many loads there are.
     """
-    loads = feed.groupBy("load_id").agg(F.min("ingestion_timestamp").alias("ingestion_timestamp"),
-                                       F.max("ingestion_timestamp").alias("__last"))
-    earlier = Window.orderBy("load_id").rowsBetween(Window.unboundedPreceding, -1)
-    return (loads.withColumn("latest_earlier_timestamp", F.max("__last").over(earlier))
+    loads = (feed.groupBy("load_id").agg(F.min("ingestion_timestamp").alias("ingestion_timestamp"),
+                                        F.max("ingestion_timestamp").alias("__last"))
+             .withColumn("__all", F.lit(0)))
+    scanned = blocked_prefix(loads, ["__all"], "load_id", "__last", "latest_earlier_timestamp",
+                             how="max", inclusive=False, block_size=4096)
+    return (scanned
             .select("load_id", "ingestion_timestamp", "latest_earlier_timestamp",
                     F.coalesce(F.col("ingestion_timestamp") < F.col("latest_earlier_timestamp"),
                                F.lit(False)).alias("out_of_order")))
