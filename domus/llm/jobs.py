@@ -12,13 +12,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domus.llm.byte_bpe import decoded, encoded
+from domus.llm.near_duplicates import labelled_components, near_duplicates
 from domus.llm.packing import pack_documents
+from domus.llm.pseudonyms import pseudonymise
 from domus.llm.quality_classifier import quality_score, train_quality
+from domus.llm.quality_rules import judge_quality
 from domus.llm.toxicity import toxicity_score, train_toxicity
 from domus.llm.url_rules import judge_urls
 from domus.sources.tables import read_table
 
 
+#: The key of the pseudonyms unless the environment variable PSEUDONYM_KEY names another.
+DEFAULT_PSEUDONYM_KEY = "corpus"
+
+
+def pseudonym_key() -> str:
+    return os.environ.get("PSEUDONYM_KEY", DEFAULT_PSEUDONYM_KEY)
+
+
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -50,6 +61,22 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
                          "sequence_id", "offset")
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, its distance from its language, and whether it is kept."""
+    return judge_quality(read_table(spark, data_dir, "documents", ["doc_id", "lang", "text"]))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of near-duplicates that each document belongs to, and the one document it keeps."""
+    return labelled_components(near_duplicates(read_table(spark, data_dir, "documents", ["doc_id", "text"])))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced, and how many values that were."""
+    documents = read_table(spark, data_dir, "documents")
+    return pseudonymise(documents, pseudonym_key(), count="n_pseudonyms")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL may be used, by site rules and junk patterns."""
     return judge_urls(read_table(spark, data_dir, "pages", ["page_id", "url"]))

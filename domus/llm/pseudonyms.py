@@ -25,7 +25,7 @@ ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])"
 SECRET = r"(?i:password|passwd|secret|token|api_key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9]{8,}"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9/-])"
-PHONE = r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}(?![0-9])"
+PHONE = r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 ANY = "|".join((EMAIL, ACCESS_KEY, SECRET, ADDRESS, DATE, PHONE, CARD))
 
@@ -70,17 +70,16 @@ def _refilled(value: Column, letters: Column) -> Column:
     ).otherwise(c)), ""))
 
 
-def _same_kind(value: Column, key: str, least: Callable[[Column], Column] | None = None) -> Column:
-    """Every letter and digit replaced by another of its kind; ``least`` gives the least digit by place."""
+def _same_kind(value: Column, key: str) -> Column:
+    """Every letter and digit replaced by another of its kind."""
 
-    def low(code: Column, at: Column) -> Column:
-        digit = F.lit(48) if least is None else 48 + least(at)
-        return F.when(code >= 97, 97).when(code >= 65, 65).otherwise(digit)
+    def low(code: Column) -> Column:
+        return F.when(code >= 97, 97).when(code >= 65, 65).otherwise(48)
 
     def changed(codes: Column) -> Column:
-        values = F.transform(codes, lambda c, i: (c - low(c, i)).cast("long"))
-        sizes = F.transform(codes, lambda c, i: F.when(c >= 65, 26).otherwise(58 - low(c, i)).cast("long"))
-        return F.transform(permuted(values, sizes, key), lambda v, i: F.char(v + low(F.get(codes, i), i)))
+        values = F.transform(codes, lambda c: (c - low(c)).cast("long"))
+        sizes = F.transform(codes, lambda c: F.when(c >= 65, 26).otherwise(10).cast("long"))
+        return F.transform(permuted(values, sizes, key), lambda v, i: F.char(v + low(F.get(codes, i))))
 
     codes = F.transform(F.split(F.regexp_replace(value, "[^A-Za-z0-9]", ""), ""), lambda c: F.ascii(c))
     return _refilled(value, _let(codes, changed))
@@ -104,10 +103,9 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The ten national digits change; area code and exchange go on starting with 2 to 9."""
+    """The ten national digits change, the country code stays."""
     country = F.regexp_extract(value, r"^(\+?1[ .-]?)?", 0)
-    return F.concat(country, _same_kind(F.substring(value, F.char_length(country) + 1, F.char_length(value)), key,
-                                        lambda at: F.when(at.isin(0, 3), 2).otherwise(0)))
+    return F.concat(country, _same_kind(F.substring(value, F.char_length(country) + 1, F.char_length(value)), key))
 
 
 def _address(value: Column, key: str) -> Column:
