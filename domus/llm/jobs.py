@@ -17,6 +17,7 @@ from domus.llm.packing import pack_documents
 from domus.llm.pseudonyms import pseudonymise
 from domus.llm.quality_classifier import quality_score, train_quality
 from domus.llm.quality_rules import judge_quality
+from domus.llm.repeated_text import remove_repeated_text
 from domus.llm.toxicity import toxicity_score, train_toxicity
 from domus.llm.url_rules import judge_urls
 from domus.sources.tables import read_table
@@ -61,6 +62,15 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
                          "sequence_id", "offset")
 
 
+def without_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes or more that occur elsewhere."""
+    documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return remove_repeated_text(documents).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, its distance from its language, and whether it is kept."""
     return judge_quality(read_table(spark, data_dir, "documents", ["doc_id", "lang", "text"]))

@@ -27,7 +27,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domus.llm.words import word_shingles
@@ -87,12 +87,17 @@ def may_be_similar(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 @dataclass
 class NearDuplicates:
-    """``nodes``: doc_id, n_shingles and node (null without words); ``components``: node, component."""
+    """``nodes``: doc_id, row_key, n_shingles and node (null without words); ``components``: node, component."""
 
     nodes: DataFrame
     components: DataFrame
 
 
+def row_key() -> Column:
+    """A hash of a document's id and text, by which its row is found again."""
+    return F.xxhash64("doc_id", "text")
+
+
 def _stored(frame: DataFrame, name: str) -> DataFrame:
     """Write to the shared folder and read back: computed once, and safe from lost executors."""
     path = work_dir(frame.sparkSession, name)
@@ -180,10 +185,10 @@ def _confirmed(pairs: DataFrame, known: DataFrame) -> DataFrame:
 
 def near_duplicates(documents: DataFrame) -> NearDuplicates:
     """Find the components of linked documents among all rows of ``documents`` (doc_id, text)."""
-    documents = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
+    documents = documents.select("doc_id", row_key().alias("row_key"), "text")
     signed = _stored(documents.mapInPandas(
         _signed, "doc_id long, row_key long, n_shingles long, node long, signature binary"), "signatures")
-    nodes = signed.select("doc_id", "n_shingles", "node")
+    nodes = signed.select("doc_id", "row_key", "n_shingles", "node")
     single = signed.filter("node is not null").groupBy("node").agg(
         F.min("row_key").alias("row_key"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"))
 
@@ -226,3 +231,20 @@ def labelled_components(found: NearDuplicates) -> DataFrame:
     return placed.join(labels, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` less all but one of each component, the one with the least doc_id.
+
+    Rows without words all stay; of repeated rows one stays.
+    """
+    found = near_duplicates(documents)
+    placed = found.nodes.join(found.components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    kept = placed.filter("component is not null").groupBy("component").agg(
+        F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("__row")).select(
+        "__row", F.lit(0).cast("long").alias("__copy"))
+    wordless = placed.filter("component is null").select(F.col("row_key").alias("__row")).distinct().withColumn(
+        "__copy", F.lit(None).cast("long"))
+    return (documents.withColumn("__row", row_key()).join(kept.unionAll(wordless), "__row")
+            .withColumn("__copy", F.coalesce("__copy", F.monotonically_increasing_id() + 1))
+            .dropDuplicates(["__row", "__copy"]).drop("__row", "__copy"))
