@@ -30,7 +30,7 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 #: The same split with all that is not white space left together: a few times faster, and texts repeat these chunks.
 _CHUNKS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Chunks whose ids a worker remembers; beyond it starts afresh.
-REMEMBERED_CHUNKS = 800_000
+REMEMBERED_CHUNKS = 400_000
 
 
 #: Words of more bytes are merged with a heap.

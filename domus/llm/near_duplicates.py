@@ -10,8 +10,11 @@ three quarters (shared over all shingles).  The steps:
    posterior chance that it is similar enough falls below ``MISS``.  What is left is
    confirmed on the full shingle sets.
 4. Confirmed links join nodes into components.  Buckets that still hold several
-   components are compared again with other pivots, and at last every pair of nodes
-   from different components, so that no link between components is lost.
+   components are compared again with other pivots.
+5. Of the nodes still sharing a bucket across components, every pair is compared that
+   has one of its rarest shingles in common.  Sets that overlap by three quarters must
+   share one among the rarest quarter of either, so no link between components is
+   lost, while a passage that very many documents share brings no pairs together.
 
 Defined results: a document without words is linked with nothing; a null id belongs to
 a component like any other, but is never its label unless all of its ids are null;
@@ -41,6 +44,8 @@ BATCH = 16
 MISS = 1e-9
 #: Rounds in which each bucket is compared with a single pivot.
 PIVOT_ROUNDS = 2
+#: Nodes from whose shingles it is learned which are common; this only affects speed.
+SAMPLED_NODES = 5000
 
 _rng = np.random.default_rng(20240229)
 _FACTORS = (_rng.integers(0, 1 << 32, HASHES, np.uint64) | np.uint64(1)).astype(np.uint32)
@@ -183,6 +188,32 @@ def _confirmed(pairs: DataFrame, known: DataFrame) -> DataFrame:
     return beside(likely, "text").filter(overlap("one", "other")).select("a", "b")
 
 
+def _rarest(known: DataFrame, left: DataFrame) -> DataFrame:
+    """For nodes ``left`` (node, component) the shingles of which any similar set must have one: node, component, shingle."""
+    texts = known.select("node", "text").join(left, "node")
+
+    @F.pandas_udf("array<long>")
+    def shingles(series: pd.Series) -> pd.Series:
+        return pd.Series([word_shingles(t).view(np.int64) for t in series])
+
+    sampled = texts.orderBy(F.xxhash64("node")).limit(SAMPLED_NODES).select(F.explode(shingles("text")).alias("shingle"))
+    counted = sampled.groupBy("shingle").count().filter("count > 2").toPandas().sort_values("shingle")
+    common, counts = counted["shingle"].to_numpy(np.int64), np.append(counted["count"].to_numpy(np.int64), 0)
+
+    @F.pandas_udf("array<long>")
+    def rarest(series: pd.Series) -> pd.Series:
+        found = []
+        for text in series:
+            own = word_shingles(text).view(np.int64)
+            at = np.searchsorted(common, own)
+            seen = np.where(np.append(common, 0)[at] == own, counts[at], 0)
+            must_share = -(-SIMILARITY_PERCENT * len(own) // 100)
+            found.append(own[np.lexsort((own, seen))][:len(own) - must_share + 1])
+        return pd.Series(found)
+
+    return texts.select("node", "component", F.explode(rarest("text")).alias("shingle"))
+
+
 def near_duplicates(documents: DataFrame) -> NearDuplicates:
     """Find the components of linked documents among all rows of ``documents`` (doc_id, text)."""
     documents = documents.select("doc_id", row_key().alias("row_key"), "text")
@@ -213,9 +244,13 @@ def near_duplicates(documents: DataFrame) -> NearDuplicates:
             pairs = placed.join(mixed.select("band", "pivot", "of"), "band").filter("component != of").select(
                 F.col("pivot").alias("a"), F.col("node").alias("b"))
         else:
-            left = placed.join(mixed.select("band"), "band")
-            pairs = left.select("band", F.col("node").alias("a"), F.col("component").alias("of")).join(
-                left.select("band", F.col("node").alias("b"), "component"), "band").filter(
+            left = placed.join(mixed.select("band"), "band").select("node", "component").distinct()
+            rare = _stored(_rarest(known, left), "rare-shingles")
+            met = rare.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter(
+                "least != most").select("shingle")
+            meeting = rare.join(met, "shingle")
+            pairs = meeting.select("shingle", F.col("node").alias("a"), F.col("component").alias("of")).join(
+                meeting.select("shingle", F.col("node").alias("b"), "component"), "shingle").filter(
                 "of < component").select("a", "b")
         found = _stored(_confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                                    known), "links")

@@ -33,7 +33,7 @@ END_TOKEN = 1
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 #: Words whose ids a worker remembers; beyond it starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 300_000
 #: ASCII separators that ``str.split`` takes for white space and tokenizers don't.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _PLAIN_WORDS = re.compile(r"[^ \t\r\n]+")

@@ -36,7 +36,7 @@ from domus.session import work_dir
 LENGTH = 400
 BLOCK = 32
 #: Bytes of pieces that one bucket holds on average.
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 2 << 20
 #: Most different pieces of one anchor that a bucket holds on average.
 BUCKET_PIECES = 4096
 #: Bytes of a text whose anchors are found at once.
