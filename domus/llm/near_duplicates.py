@@ -15,6 +15,7 @@ three quarters (shared over all shingles).  The steps:
    has one of its rarest shingles in common.  Sets that overlap by three quarters must
    share one among the rarest quarter of either, so no link between components is
    lost, while a passage that very many documents share brings no pairs together.
+   Nodes too few of whose shingles occur in any other component are left out before.
 
 Defined results: a document without words is linked with nothing; a null id belongs to
 a component like any other, but is never its label unless all of its ids are null;
@@ -188,8 +189,11 @@ def _confirmed(pairs: DataFrame, known: DataFrame) -> DataFrame:
     return beside(likely, "text").filter(overlap("one", "other")).select("a", "b")
 
 
-def _rarest(known: DataFrame, left: DataFrame) -> DataFrame:
-    """For nodes ``left`` (node, component) the shingles of which any similar set must have one: node, component, shingle."""
+def _shingles_of(known: DataFrame, left: DataFrame) -> DataFrame:
+    """All shingles of the nodes ``left`` (node, component): node, component, shingle, rare.
+
+    Any set that is similar enough to a node's has one of its ``rare`` shingles, and has it among its own rare ones.
+    """
     texts = known.select("node", "text").join(left, "node")
 
     @F.pandas_udf("array<long>")
@@ -200,18 +204,39 @@ def _rarest(known: DataFrame, left: DataFrame) -> DataFrame:
     counted = sampled.groupBy("shingle").count().filter("count > 2").toPandas().sort_values("shingle")
     common, counts = counted["shingle"].to_numpy(np.int64), np.append(counted["count"].to_numpy(np.int64), 0)
 
-    @F.pandas_udf("array<long>")
-    def rarest(series: pd.Series) -> pd.Series:
+    @F.pandas_udf("array<struct<shingle: long, rare: boolean>>")
+    def ranked(series: pd.Series) -> pd.Series:
         found = []
         for text in series:
             own = word_shingles(text).view(np.int64)
             at = np.searchsorted(common, own)
             seen = np.where(np.append(common, 0)[at] == own, counts[at], 0)
             must_share = -(-SIMILARITY_PERCENT * len(own) // 100)
-            found.append(own[np.lexsort((own, seen))][:len(own) - must_share + 1])
+            found.append([{"shingle": h, "rare": k <= len(own) - must_share}
+                          for k, h in enumerate(own[np.lexsort((own, seen))].tolist())])
         return pd.Series(found)
 
-    return texts.select("node", "component", F.explode(rarest("text")).alias("shingle"))
+    return texts.select("node", "component", F.explode(ranked("text")).alias("one")).select("node", "component", "one.*")
+
+
+def _leftover_pairs(shingles: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes from different components that may yet be similar enough.
+
+    An overlap of p percent takes p / (100 + p) of both sizes together, and neither node can
+    share more shingles with the other than it shares with all other components.
+    """
+    elsewhere = shingles.groupBy("shingle").agg(
+        F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most").select("shingle")
+    met = shingles.join(elsewhere, "shingle")
+    shared = met.groupBy("node").agg(F.count("*").alias("shared")).join(sizes, "node").filter(
+        100 * F.col("shared") >= SIMILARITY_PERCENT * F.col("n_shingles"))
+    rare = _stored(met.filter("rare").drop("rare").join(shared, "node"), "rare-shingles")
+    one, other = rare.alias("one"), rare.alias("other")
+    enough = (100 + SIMILARITY_PERCENT) * F.least("one.shared", "other.shared") >= SIMILARITY_PERCENT * (
+        F.col("one.n_shingles") + F.col("other.n_shingles"))
+    return one.join(other, (F.col("one.shingle") == F.col("other.shingle"))
+                    & (F.col("one.component") < F.col("other.component")) & enough).select(
+        F.col("one.node").alias("a"), F.col("other.node").alias("b"))
 
 
 def near_duplicates(documents: DataFrame) -> NearDuplicates:
@@ -245,13 +270,8 @@ def near_duplicates(documents: DataFrame) -> NearDuplicates:
                 F.col("pivot").alias("a"), F.col("node").alias("b"))
         else:
             left = placed.join(mixed.select("band"), "band").select("node", "component").distinct()
-            rare = _stored(_rarest(known, left), "rare-shingles")
-            met = rare.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter(
-                "least != most").select("shingle")
-            meeting = rare.join(met, "shingle")
-            pairs = meeting.select("shingle", F.col("node").alias("a"), F.col("component").alias("of")).join(
-                meeting.select("shingle", F.col("node").alias("b"), "component"), "shingle").filter(
-                "of < component").select("a", "b")
+            pairs = _leftover_pairs(_stored(_shingles_of(known, left), "left-shingles"),
+                                    known.select("node", "n_shingles"))
         found = _stored(_confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                                    known), "links")
         components = _min_labels(found if components is None else found.unionAll(components))
