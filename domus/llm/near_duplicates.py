@@ -11,11 +11,10 @@ three quarters (shared over all shingles).  The steps:
    confirmed on the full shingle sets.
 4. Confirmed links join nodes into components.  Buckets that still hold several
    components are compared again with other pivots.
-5. Of the nodes still sharing a bucket across components, every pair is compared that
-   has one of its rarest shingles in common.  Sets that overlap by three quarters must
-   share one among the rarest quarter of either, so no link between components is
-   lost, while a passage that very many documents share brings no pairs together.
-   Nodes too few of whose shingles occur in any other component are left out before.
+5. What is left are pairs of nodes that share a bucket across components.  A node of whose
+   shingles too few occur in any other component can have no link and is left out; so
+   is a pair whose sizes ask for a greater overlap than that.  All others are compared, so
+   that no link between components is lost.
 
 Defined results: a document without words is linked with nothing; a null id belongs to
 a component like any other, but is never its label unless all of its ids are null;
@@ -45,8 +44,6 @@ BATCH = 16
 MISS = 1e-9
 #: Rounds in which each bucket is compared with a single pivot.
 PIVOT_ROUNDS = 2
-#: Nodes from whose shingles it is learned which are common; this only affects speed.
-SAMPLED_NODES = 5000
 
 _rng = np.random.default_rng(20240229)
 _FACTORS = (_rng.integers(0, 1 << 32, HASHES, np.uint64) | np.uint64(1)).astype(np.uint32)
@@ -189,52 +186,29 @@ def _confirmed(pairs: DataFrame, known: DataFrame) -> DataFrame:
     return beside(likely, "text").filter(overlap("one", "other")).select("a", "b")
 
 
-def _shingles_of(known: DataFrame, left: DataFrame) -> DataFrame:
-    """All shingles of the nodes ``left`` (node, component): node, component, shingle, rare.
+def _leftover_pairs(left: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs (a, b) in the buckets ``left`` (band, node, component) that may yet be similar enough.
 
-    Any set that is similar enough to a node's has one of its ``rare`` shingles, and has it among its own rare ones.
+    An overlap of p percent takes p / (100 + p) of both sizes together, and a node can
+    share no more shingles with another than it shares with all other components.
     """
-    texts = known.select("node", "text").join(left, "node")
 
     @F.pandas_udf("array<long>")
     def shingles(series: pd.Series) -> pd.Series:
         return pd.Series([word_shingles(t).view(np.int64) for t in series])
 
-    sampled = texts.orderBy(F.xxhash64("node")).limit(SAMPLED_NODES).select(F.explode(shingles("text")).alias("shingle"))
-    counted = sampled.groupBy("shingle").count().filter("count > 2").toPandas().sort_values("shingle")
-    common, counts = counted["shingle"].to_numpy(np.int64), np.append(counted["count"].to_numpy(np.int64), 0)
-
-    @F.pandas_udf("array<struct<shingle: long, rare: boolean>>")
-    def ranked(series: pd.Series) -> pd.Series:
-        found = []
-        for text in series:
-            own = word_shingles(text).view(np.int64)
-            at = np.searchsorted(common, own)
-            seen = np.where(np.append(common, 0)[at] == own, counts[at], 0)
-            must_share = -(-SIMILARITY_PERCENT * len(own) // 100)
-            found.append([{"shingle": h, "rare": k <= len(own) - must_share}
-                          for k, h in enumerate(own[np.lexsort((own, seen))].tolist())])
-        return pd.Series(found)
-
-    return texts.select("node", "component", F.explode(ranked("text")).alias("one")).select("node", "component", "one.*")
-
-
-def _leftover_pairs(shingles: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes from different components that may yet be similar enough.
-
-    An overlap of p percent takes p / (100 + p) of both sizes together, and neither node can
-    share more shingles with the other than it shares with all other components.
-    """
-    elsewhere = shingles.groupBy("shingle").agg(
+    nodes = known.join(left.select("node", "component").distinct(), "node")
+    held = _stored(nodes.select("node", "component", F.explode(shingles("text")).alias("shingle")), "left-shingles")
+    elsewhere = held.groupBy("shingle").agg(
         F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most").select("shingle")
-    met = shingles.join(elsewhere, "shingle")
-    shared = met.groupBy("node").agg(F.count("*").alias("shared")).join(sizes, "node").filter(
+    shared = held.join(elsewhere, "shingle").groupBy("node").agg(F.count("*").alias("shared")).join(
+        known.select("node", "n_shingles"), "node").filter(
         100 * F.col("shared") >= SIMILARITY_PERCENT * F.col("n_shingles"))
-    rare = _stored(met.filter("rare").drop("rare").join(shared, "node"), "rare-shingles")
-    one, other = rare.alias("one"), rare.alias("other")
+    open_nodes = _stored(left.join(shared, "node"), "open-nodes")
+    one, other = open_nodes.alias("one"), open_nodes.alias("other")
     enough = (100 + SIMILARITY_PERCENT) * F.least("one.shared", "other.shared") >= SIMILARITY_PERCENT * (
         F.col("one.n_shingles") + F.col("other.n_shingles"))
-    return one.join(other, (F.col("one.shingle") == F.col("other.shingle"))
+    return one.join(other, (F.col("one.band") == F.col("other.band"))
                     & (F.col("one.component") < F.col("other.component")) & enough).select(
         F.col("one.node").alias("a"), F.col("other.node").alias("b"))
 
@@ -269,9 +243,7 @@ def near_duplicates(documents: DataFrame) -> NearDuplicates:
             pairs = placed.join(mixed.select("band", "pivot", "of"), "band").filter("component != of").select(
                 F.col("pivot").alias("a"), F.col("node").alias("b"))
         else:
-            left = placed.join(mixed.select("band"), "band").select("node", "component").distinct()
-            pairs = _leftover_pairs(_stored(_shingles_of(known, left), "left-shingles"),
-                                    known.select("node", "n_shingles"))
+            pairs = _leftover_pairs(placed.join(mixed.select("band"), "band"), known)
         found = _stored(_confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                                    known), "links")
         components = _min_labels(found if components is None else found.unionAll(components))
