@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("--input is needed to rebuild the bronze layer")
     as_of = dt.date.fromisoformat(args.as_of)
     run_ts = dt.datetime.fromisoformat(args.run_ts).replace(tzinfo=dt.timezone.utc)
-    spark = build_session(master=args.master) if args.master else build_session()
+    spark = build_session(master=args.master)
     summary = run_medallion(spark, args.input, args.output, as_of, run_ts, layers=layers,
                             stop_on_error=args.stop_on_error)
     summary.show(100, truncate=False)

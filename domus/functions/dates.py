@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from domus.functions.text import trim_spaces
 
-ISO_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-ISO_DATETIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
-US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-NAMED_MONTH_DATE = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$"
+ISO_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
+ISO_DATETIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
+US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+NAMED_MONTH_DATE = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})\z"
 
 # English three-letter month names, January first.
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun",

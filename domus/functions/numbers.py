@@ -10,7 +10,7 @@ from domus.functions.text import trim_spaces
 # A plain decimal: optional sign, digits with an optional fraction ('12.' and '.5'
 # allowed), optional exponent.  Anything else ('nan', 'inf', '12d', '0x1p3', '2,5')
 # is rejected before Spark's lenient double cast sees it.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Characters the cleaning code strips from a price before parsing: upper-case
 # ASCII letters, spaces and commas.

@@ -15,17 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "domus",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "domus",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Return a session configured for the listings jobs.
 
+    Master and shuffle partitions stay as the cluster or ``spark-submit`` set
+    them unless they are given here.
+
     Adaptive execution re-plans joins and coalesces partitions from runtime
     sizes; skew-join splitting handles a hot city or id.  The time zone is UTC
     so that the pinned run clock means the same instant everywhere.
     """
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -34,6 +36,10 @@ def build_session(master: str = "local[*]", app_name: str = "domus",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -49,13 +49,15 @@ def write_snapshot(df: DataFrame, root: str, table: str, run_id: str | None = No
 
 
 def snapshot_ids(spark: SparkSession, root: str, table: str) -> list[str]:
-    """Run ids of the stored snapshots of ``table``, oldest first."""
+    """Run ids of the stored snapshots of ``table``, oldest first, from the names of their files.
+
+    A snapshot without rows still has a file, so it counts like any other.
+    """
     try:
-        runs = spark.read.option("basePath", f"{root.rstrip('/')}/{table}").parquet(
-            f"{root.rstrip('/')}/{table}/{RUN_COLUMN}=*")
+        files = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/{table}/{RUN_COLUMN}=*")
     except AnalysisException:
         return []
-    ids = runs.select(F.col(RUN_COLUMN).cast("string")).distinct().collect()
+    ids = files.select(F.regexp_extract("path", f"/{RUN_COLUMN}=([^/]+)/", 1)).distinct().collect()
     return sorted(r[0] for r in ids)
 
 
