@@ -155,12 +155,23 @@ def quality_report(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEF
     return spark.read.parquet(write_snapshot(report, root, "quality_report"))
 
 
-def quality_gate(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """The failed checks, computed on the stored star tables.
+def store_if_sound(tables: dict[str, DataFrame], clean: DataFrame, root: str, run_ts: dt.datetime) -> DataFrame:
+    """Check ``tables`` before anything is stored; store the star schema only if no error-severity check fails.
 
-    In a run, ``domus.operators.quality.enforce`` raises on an error-severity
-    failure so no later layer is written (see ``plans.medallion``); this job
-    returns the failures themselves.
+    Returns the failed checks.  Below ``root`` they are stored as ``failed_checks``, and
+    ``run_status`` says ``failed`` or ``passed``; warnings alone pass.
     """
-    tables = checked_tables(spark, data_dir, run_ts, work_dir(spark, "gate"))
-    return quality.failed_checks(quality.run_checks(DECLARED_CHECKS, tables))
+    spark = clean.sparkSession
+    failed = quality.failed_checks(quality.run_checks(DECLARED_CHECKS, tables))
+    failed = spark.read.parquet(write_snapshot(failed, root, "failed_checks"))
+    sound = failed.where(F.col("severity") == "error").isEmpty()
+    write_snapshot(spark.range(1).select(F.lit("passed" if sound else "failed").alias("status")), root, "run_status")
+    if sound:
+        write_star(clean, root, run_ts)
+    return failed
+
+
+def quality_gate(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The failed checks of a run that stores the star schema only if none of them is an error."""
+    clean = read_table(spark, data_dir, "listing_clean")
+    return store_if_sound(checked_tables(spark, data_dir, run_ts), clean, work_dir(spark, "gate"), run_ts)
