@@ -30,7 +30,7 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 #: The same split with all that is not white space left together: a few times faster, and texts repeat these chunks.
 _CHUNKS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Chunks whose ids a worker remembers; beyond it starts afresh.
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 800_000
 
 
 #: Words of more bytes are merged with a heap.
@@ -137,3 +137,15 @@ def decoded(ids: Column | str, ranks_path: str) -> Column:
         return pd.Series([encoder(ranks_path).decode(p) for p in packed], dtype=object)
 
     return of(ids)
+
+
+def encoded_and_decoded(text: Column | str, ranks_path: str) -> Column:
+    """A column with both ``ids`` and the bytes they decode to, ``decoded``; each text is encoded once."""
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def of(texts: pd.Series) -> pd.DataFrame:
+        coder = encoder(ranks_path)
+        ids = [coder.encode(t) for t in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [coder.decode(i) for i in ids]})
+
+    return of(text)

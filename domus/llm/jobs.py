@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domus.llm.byte_bpe import decoded, encoded
+from domus.llm.byte_bpe import encoded_and_decoded
 from domus.llm.near_duplicates import labelled_components, near_duplicates
 from domus.llm.packing import pack_documents
 from domus.llm.pseudonyms import pseudonymise
@@ -48,9 +48,9 @@ def _scored(documents: DataFrame, score: Column, held_out: Column) -> DataFrame:
 def byte_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's byte-pair ids, and of the bytes they decode to."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    ids = read_table(spark, data_dir, "documents", ["doc_id", "text"]).select(
-        "doc_id", encoded("text", ranks).alias("ids"))
-    return ids.withColumn("decoded", decoded("ids", ranks)).select(
+    coded = read_table(spark, data_dir, "documents", ["doc_id", "text"]).select(
+        "doc_id", encoded_and_decoded("text", ranks).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
