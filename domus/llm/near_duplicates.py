@@ -5,7 +5,8 @@ three quarters (shared over all shingles).  The steps:
 
 1. Documents with equal sets become one *node*, so that copies cost nothing later.
 2. Every node's signature is cut into bands; nodes that agree on a band meet in a bucket.
-3. Within a bucket, nodes are compared with one pivot instead of each other.  The
+3. Within a bucket, nodes are compared with one pivot instead of each other, at first with
+   the node that has most others around it, as an original has among its edited copies.  The
    signatures are compared batch by batch, and a pair is dropped as soon as the
    posterior chance that it is similar enough falls below ``MISS``.  What is left is
    confirmed on the full shingle sets.
@@ -14,7 +15,8 @@ three quarters (shared over all shingles).  The steps:
 5. What is left are pairs of nodes that share a bucket across components.  A node of whose
    shingles too few occur in any other component can have no link and is left out; so
    is a pair whose sizes ask for a greater overlap than that.  All others are compared, so
-   that no link between components is lost.
+   that no link between components is lost.  Bitmaps of the shingles rule out most
+   pairs that differ too much before any text is fetched.
 
 Defined results: a document without words is linked with nothing; a null id belongs to
 a component like any other, but is never its label unless all of its ids are null;
@@ -44,6 +46,8 @@ BATCH = 16
 MISS = 1e-9
 #: Rounds in which each bucket is compared with a single pivot.
 PIVOT_ROUNDS = 2
+#: Words of 64 bits in the bitmap of a node's shingles.
+BITMAP_WORDS = 16
 
 _rng = np.random.default_rng(20240229)
 _FACTORS = (_rng.integers(0, 1 << 32, HASHES, np.uint64) | np.uint64(1)).astype(np.uint32)
@@ -191,6 +195,10 @@ def _leftover_pairs(left: DataFrame, known: DataFrame) -> DataFrame:
 
     An overlap of p percent takes p / (100 + p) of both sizes together, and a node can
     share no more shingles with another than it shares with all other components.
+    So at most (100 - p) / (100 + p) of both sizes together may be shingles of one node
+    only.  Those found in no other component are known; of the rest there are at least as
+    many as there are bits by which the nodes' bitmaps differ, since a bit tells whether an
+    odd number of shingles falls on it.
     """
 
     @F.pandas_udf("array<long>")
@@ -201,15 +209,23 @@ def _leftover_pairs(left: DataFrame, known: DataFrame) -> DataFrame:
     held = _stored(nodes.select("node", "component", F.explode(shingles("text")).alias("shingle")), "left-shingles")
     elsewhere = held.groupBy("shingle").agg(
         F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most").select("shingle")
-    shared = held.join(elsewhere, "shingle").groupBy("node").agg(F.count("*").alias("shared")).join(
+    bit = F.expr("shiftleft(1L, cast(shingle & 63 as int))")
+    word = F.expr(f"pmod(shiftright(shingle, 6), {BITMAP_WORDS})")
+    bitmap = F.array(*[F.bit_xor(F.when(word == k, bit).otherwise(F.lit(0).cast("long"))) for k in range(BITMAP_WORDS)])
+    shared = held.join(elsewhere, "shingle").groupBy("node").agg(F.count("*").alias("shared"), bitmap.alias("bits")).join(
         known.select("node", "n_shingles"), "node").filter(
         100 * F.col("shared") >= SIMILARITY_PERCENT * F.col("n_shingles"))
     open_nodes = _stored(left.join(shared, "node"), "open-nodes")
     one, other = open_nodes.alias("one"), open_nodes.alias("other")
     enough = (100 + SIMILARITY_PERCENT) * F.least("one.shared", "other.shared") >= SIMILARITY_PERCENT * (
         F.col("one.n_shingles") + F.col("other.n_shingles"))
+    apart = F.col("one.n_shingles") - F.col("one.shared") + F.col("other.n_shingles") - F.col("other.shared")
+    for k in range(BITMAP_WORDS):
+        apart += F.bit_count(F.col("one.bits")[k].bitwiseXOR(F.col("other.bits")[k]))
+    near = (100 + SIMILARITY_PERCENT) * apart <= (100 - SIMILARITY_PERCENT) * (
+        F.col("one.n_shingles") + F.col("other.n_shingles"))
     return one.join(other, (F.col("one.band") == F.col("other.band"))
-                    & (F.col("one.component") < F.col("other.component")) & enough).select(
+                    & (F.col("one.component") < F.col("other.component")) & enough & near).select(
         F.col("one.node").alias("a"), F.col("other.node").alias("b"))
 
 
@@ -223,8 +239,10 @@ def near_duplicates(documents: DataFrame) -> NearDuplicates:
         F.min("row_key").alias("row_key"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"))
 
     bands = _bands(single)
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     buckets = _stored(bands.join(shared, "band"), "buckets")
+    around = buckets.groupBy("node").agg(F.sum("n").alias("around"))
+    buckets = _stored(buckets.drop("n").join(around, "node"), "weighed-buckets")
     # Only nodes that share a bucket are ever compared; their texts are fetched once.
     met = buckets.select("node").distinct()
     known = _stored(single.join(met, "node").join(documents, "row_key").groupBy("node").agg(
@@ -235,10 +253,12 @@ def near_duplicates(documents: DataFrame) -> NearDuplicates:
     for turn in range(PIVOT_ROUNDS + 1):
         placed = buckets.withColumn("component", F.col("node")) if components is None else (
             buckets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
+        # In later rounds any other node may be the pivot, as the central one has met all.
+        order = F.struct(F.lit(0) if turn else -F.col("around"), F.xxhash64("node", F.lit(turn)))
         mixed = placed.groupBy("band").agg(
             F.min("component").alias("least"), F.max("component").alias("most"),
-            F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("pivot"),
-            F.min_by("component", F.xxhash64("node", F.lit(turn))).alias("of")).filter("least != most")
+            F.min_by("node", order).alias("pivot"),
+            F.min_by("component", order).alias("of")).filter("least != most")
         if turn < PIVOT_ROUNDS:
             pairs = placed.join(mixed.select("band", "pivot", "of"), "band").filter("component != of").select(
                 F.col("pivot").alias("a"), F.col("node").alias("b"))
