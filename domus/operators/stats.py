@@ -151,12 +151,17 @@ def most_frequent_by_group(df: DataFrame, group_cols: Sequence[str], value_cols:
                            prefix: str = "mode_") -> DataFrame:
     """Per group: row count and the mode of each column, ties to the smallest value.
 
-    ``mode`` merges per-partition value counts, so a hot group costs one small
-    map per task, bounded by the column's number of distinct values.
+    Values are counted first, each with its group, then reduced with ``min`` over
+    (-count, value), which merges partial results; no task holds all values of a group.
     """
-    aggs = [F.count(F.lit(1)).alias("listings")]
-    aggs += [F.mode(c, True).alias(f"{prefix}{c}") for c in value_cols]
-    return df.groupBy(*group_cols).agg(*aggs)
+    items = F.explode(F.array(*[F.struct(F.lit(c).alias(FIELD), F.col(c).alias(VALUE)) for c in value_cols]))
+    counts = (df.select(*group_cols, items.alias("__kv")).select(*group_cols, "__kv.*")
+              .groupBy(*group_cols, FIELD, VALUE).agg(F.count(F.lit(1)).alias("cnt")))
+    ranked = F.struct((-F.col("cnt")).alias("neg"), F.col(VALUE).alias("v"))
+    best = counts.groupBy(*group_cols, FIELD).agg(
+        F.sum("cnt").alias("listings"), F.min(F.when(F.col(VALUE).isNotNull(), ranked)).alias("best"))
+    modes = [F.max(F.when(F.col(FIELD) == F.lit(c), F.col("best.v"))).alias(f"{prefix}{c}") for c in value_cols]
+    return best.groupBy(*group_cols).agg(F.max("listings").alias("listings"), *modes)
 
 
 def most_frequent_global(df: DataFrame, value_cols: Sequence[str], prefix: str = "mode_") -> DataFrame:
