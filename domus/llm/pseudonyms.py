@@ -26,7 +26,15 @@ SECRET = r"(?i:password|passwd|secret|token|api_key)\s{0,3}[=:]\s{0,3}[\"']?[A-Z
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9/-])"
 PHONE = r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+#: Card numbers in one run, and in groups of 4-6-5 or 4-6-4.
+RUN = r"[0-9]{13,19}(?![0-9])"
+SIX_IN_THE_MIDDLE = r"[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}(?![0-9])"
+NEXT = f"(?!{DATE}|{PHONE}|{RUN}|{SIX_IN_THE_MIDDLE})"
+#: Groups of four.  Which four of them are a card, only the check digit tells; three last digits can belong to it.
+FOURS = f"[0-9]{{4}}(?:[ -]{NEXT}[0-9]{{4}}){{3,}}(?![0-9])(?:[ -][0-9]{{3}}(?![ .-]?[0-9]))?"
+#: Any other grouping, up to where one of the layouts above begins.
+OTHER_GROUPS = f"[0-9](?:(?:[ -]{NEXT}(?!{FOURS}))?[0-9]){{12,18}}(?![0-9])"
+CARD = f"(?<![0-9])(?:{RUN}|{SIX_IN_THE_MIDDLE}|{FOURS}|{OTHER_GROUPS})"
 ANY = "|".join((EMAIL, ACCESS_KEY, SECRET, ADDRESS, DATE, PHONE, CARD))
 
 DATE_FORMATS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
@@ -93,13 +101,35 @@ def luhn_sum(digits: Column, doubled: int) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    def changed(digits: Column) -> Column:
+    def changed(card: Column, digits: Column) -> Column:
         payload = F.substring(digits, F.lit(1), F.char_length(digits) - 1)
-        return _let(_same_kind(payload, key), lambda new: _refilled(value, F.split(
+        return _let(_same_kind(payload, key), lambda new: _refilled(card, F.split(
             F.concat(new, F.pmod(10 - luhn_sum(new, 0), F.lit(10)).cast("string")), "")))
 
-    return _let(F.regexp_replace(value, "[^0-9]", ""), lambda digits: F.when(
-        luhn_sum(digits, 1) == 0, changed(digits)).otherwise(value))
+    def checked(card: Column) -> Column:
+        """The card's pseudonym, or null if its check digit is wrong."""
+        return _let(F.regexp_replace(card, "[^0-9]", ""), lambda digits: F.when(
+            luhn_sum(digits, 1) == 0, changed(card, digits)))
+
+    def among(groups: Column) -> Column:
+        """Every four groups of four that are a card replaced, from the left; null if there are none."""
+
+        def step(state: Column, i: Column) -> Column:
+            four = F.array_join(F.slice(groups, i, 4), "")
+            card = F.when((i >= state["next"]) & four.rlike("^(?:[0-9]{4}[ -]?){4}$"), checked(four))
+            kept = F.when(i >= state["next"], F.get(groups, i - 1)).otherwise("")
+            return _let(card, lambda new: F.struct(
+                F.concat(state["text"], F.coalesce(new, kept)).alias("text"),
+                F.when(new.isNotNull(), i + 4).otherwise(state["next"]).alias("next")))
+
+        start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step,
+                           lambda end: F.when(end["next"] > 1, end["text"]))
+
+    more_groups = value.rlike("^(?:[0-9]{4}[ -]){4}")
+    found = F.when(more_groups, _let(F.regexp_extract_all(value, F.lit("[0-9]+[ -]?"), F.lit(0)), among))
+    one_card = F.char_length(F.regexp_replace(value, "[^0-9]", "")) <= 19
+    return F.coalesce(found, F.when(one_card, checked(value)), value)
 
 
 def _phone(value: Column, key: str) -> Column:
