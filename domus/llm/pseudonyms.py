@@ -186,8 +186,8 @@ def pseudonymise(documents: DataFrame, key: str, text: str = "text", count: str
     All other columns stay as they are.
     """
     value = F.col(text)
-    # Most texts have neither a digit nor an at sign, and so nothing to look for.
-    worth = value.rlike("[0-9@]")
+    # Every pattern needs one of these; texts without them have nothing to look for.
+    worth = value.rlike("[0-9@=:]|AKIA")
     found = F.regexp_extract_all(value, F.lit(f"({ANY})"), 0)
     between = F.split(value, ANY, -1)
     changed = F.array_join(F.zip_with(between, F.transform(found, lambda v: pseudonym(v, key)),
