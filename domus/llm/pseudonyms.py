@@ -3,7 +3,9 @@
 Card numbers, phone numbers, IP addresses, dates, e-mail names and access keys are
 found, validated, and replaced by others of the same format: a card number keeps its
 length, spacing and a right check digit, a date stays a real date of the same twenty
-years.  The replacement is a permutation under a secret key.  Equal values therefore
+years.  Dates with slashes are read month first, or day first where only that is a date.
+To keep the two apart, the first twelve days of a month and its later days each change
+among themselves.  The replacement is a permutation under a secret key.  Equal values therefore
 stay equal across documents, different ones stay different, and only the key's
 holder can link them back.  What fails validation stays as it is.
 
@@ -13,7 +15,9 @@ null text stays null with no replacements, an empty text stays empty.
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +26,14 @@ ROUNDS = 8
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])"
-SECRET = r"(?i:password|passwd|secret|token|api_key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9]{8,}"
+SECRET_NAME = r"(?i:password|passwd|secret|token|api_key)\s{0,3}[=:]\s{0,3}[\"']?"
+SECRET = SECRET_NAME + r"[A-Za-z0-9_.+/=&!@#$%^*~?:-]{8,}"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9/-])"
 PHONE = r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
+#: Country codes, and a zero in brackets that is only dialled inside the country.
+COUNTRY = (r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
+           r"(?:[ .-]?\(0\))?[ .-]?")
 #: Card numbers in one run, and in groups of 4-6-5 or 4-6-4.
 RUN = r"[0-9]{13,19}(?![0-9])"
 SIX_IN_THE_MIDDLE = r"[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}(?![0-9])"
@@ -35,12 +43,19 @@ FOURS = f"[0-9]{{4}}(?:[ -]{NEXT}[0-9]{{4}}){{3,}}(?![0-9])(?:[ -][0-9]{{3}}(?![
 #: Any other grouping, up to where one of the layouts above begins.
 OTHER_GROUPS = f"[0-9](?:(?:[ -]{NEXT}(?!{FOURS}))?[0-9]){{12,18}}(?![0-9])"
 CARD = f"(?<![0-9])(?:{RUN}|{SIX_IN_THE_MIDDLE}|{FOURS}|{OTHER_GROUPS})"
-ANY = "|".join((EMAIL, ACCESS_KEY, SECRET, ADDRESS, DATE, PHONE, CARD))
-
-DATE_FORMATS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
-#: Twenty years with five leap days have 15 * 487 days; such spans start in 1901 and end in 2080.
-SPAN_DAYS = (15, 487)
+#: After the country code, nine digits in France and Spain, ten in North America, and 6 to 13 elsewhere.
+DIGIT = f"(?:(?:[ ./-]|\\)[ -]?| ?\\(){NEXT}(?!{FOURS}))?[0-9]"
+INTERNATIONAL = (f"(?<![0-9+])(?:(?=\\+3[34]){COUNTRY}[0-9](?:{DIGIT}){{8}}|(?=\\+1){COUNTRY}\\(?[0-9](?:{DIGIT}){{9}}"
+                 f"|(?!\\+1){COUNTRY}\\(?[0-9](?:{DIGIT}){{5,12}})(?![0-9])")
+ANY = "|".join((EMAIL, ACCESS_KEY, SECRET, ADDRESS, DATE, PHONE, INTERNATIONAL, CARD))
+
+DATE_FORMATS = {"-": ("yyyy-MM-dd",), ".": ("dd.MM.yyyy",), "/": ("MM/dd/yyyy", "dd/MM/yyyy")}
+#: Spans of twenty years with five leap days start in 1901 and end in 2080.
 FIRST_DAY, LAST_DAY = "1901-01-01", "2080-12-31"
+#: A span has 48 * 60 days up to the twelfth of a month, and 75 * 59 later ones.
+EARLY_DAYS, LATE_DAYS = (48, 60), (75, 59)
+#: How many later days of four years come before each of their months; the fourth is a leap year.
+LATE_DAYS_BEFORE = tuple(accumulate((monthrange(1901 + m // 12, m % 12 + 1)[1] - 12 for m in range(48)), initial=0))
 
 
 def _let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -133,8 +148,8 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The ten national digits change, the country code stays."""
-    country = F.regexp_extract(value, r"^(\+?1[ .-]?)?", 0)
+    """The national digits change, the country code stays."""
+    country = F.regexp_extract(value, rf"^(?:{COUNTRY}|1[ .-]?)?", 0)
     return F.concat(country, _same_kind(F.substring(value, F.char_length(country) + 1, F.char_length(value)), key))
 
 
@@ -144,26 +159,41 @@ def _address(value: Column, key: str) -> Column:
         parts, F.array_repeat(F.lit(256).cast("long"), 4), key).cast("array<string>"), ".")).otherwise(value)
 
 
-def _date(value: Column, key: str) -> Column:
-    days, rest = SPAN_DAYS
+def _moved_day(day: Column, key: str) -> Column:
+    """Another day of the same twenty years, also up to the twelfth of its month or also later."""
     first = F.lit(FIRST_DAY).cast("date")
+    months = (F.year(day) - 1901) * 12 + F.month(day) - 1
 
-    def changed(form: str) -> Column:
-        day = F.try_to_timestamp(value, F.lit(form)).cast("date")
+    def moved(number: Column, sizes: tuple[int, int]) -> Column:
+        one, other = sizes
+        within = number % (one * other)
+        new = permuted(F.array(F.floor(within / other), within % other),
+                       F.array(F.lit(one).cast("long"), F.lit(other).cast("long")), key)
+        return number - within + _let(new, lambda n: n[0] * other + n[1])
+
+    def early(number: Column) -> Column:
+        return F.date_add(F.add_months(first, F.floor(number / 12).cast("int")), (number % 12).cast("int"))
+
+    def late(number: Column) -> Column:
+        four_years = LATE_DAYS_BEFORE[-1]
+        begun = F.size(F.filter(F.array(*map(F.lit, LATE_DAYS_BEFORE)), lambda n: n <= number % four_years))
+        return F.date_add(first, (F.floor(number / four_years) * 1461 + number % four_years + 12 * begun).cast("int"))
 
-        def moved(number: Column) -> Column:
-            within = number % (days * rest)
-            new = permuted(F.array(F.floor(within / rest), within % rest),
-                           F.array(F.lit(days).cast("long"), F.lit(rest).cast("long")), key)
-            return F.date_format(F.date_add(first, (number - within + _let(
-                new, lambda n: n[0] * rest + n[1])).cast("int")), form)
+    early_number = (months * 12 + F.day(day) - 1).cast("long")
+    late_number = (F.date_diff(day, first) - 12 * (months + 1)).cast("long")
+    return F.when(F.day(day) <= 12, _let(moved(early_number, EARLY_DAYS), early)).otherwise(
+        _let(moved(late_number, LATE_DAYS), late))
 
-        return F.when(day.between(first, F.lit(LAST_DAY).cast("date")),
-                      _let(F.date_diff(day, first).cast("long"), moved)).otherwise(value)
+
+def _date(value: Column, key: str) -> Column:
+    def changed(form: str) -> Column:
+        day = F.try_to_timestamp(value, F.lit(form)).cast("date")
+        return _let(day, lambda d: F.when(d.between(F.lit(FIRST_DAY).cast("date"), F.lit(LAST_DAY).cast("date")),
+                                          F.date_format(_moved_day(d, key), form)))
 
     found = F.lit(None).cast("string")
-    for mark, form in DATE_FORMATS.items():
-        found = F.when(F.contains(value, F.lit(mark)), changed(form)).otherwise(found)
+    for mark, forms in DATE_FORMATS.items():
+        found = F.when(F.contains(value, F.lit(mark)), F.coalesce(*map(changed, forms), value)).otherwise(found)
     return found
 
 
@@ -171,13 +201,13 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one piece of personal data, by its format."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     name = F.substring_index(value, "@", 1)
-    opening = F.regexp_extract(value, r"^(?:AKIA|\w+\s*[=:]\s*[\"']?)", 0)
-    return (F.when(F.contains(value, F.lit("@")), F.concat(
-                _same_kind(name, key), F.substring(value, F.char_length(name) + 1, F.char_length(value))))
-            .when(whole(ACCESS_KEY) | whole(SECRET), F.concat(opening, _same_kind(
+    opening = F.regexp_extract(value, f"^(?:AKIA|{SECRET_NAME})", 0)
+    return (F.when(whole(ACCESS_KEY) | whole(SECRET), F.concat(opening, _same_kind(
                 F.substring(value, F.char_length(opening) + 1, F.char_length(value)), key)))
+            .when(F.contains(value, F.lit("@")), F.concat(
+                _same_kind(name, key), F.substring(value, F.char_length(name) + 1, F.char_length(value))))
             .when(whole(ADDRESS), _address(value, key)).when(whole(DATE), _date(value, key))
-            .when(whole(PHONE), _phone(value, key)).otherwise(_card(value, key)))
+            .when(whole(PHONE) | whole(INTERNATIONAL), _phone(value, key)).otherwise(_card(value, key)))
 
 
 def pseudonymise(documents: DataFrame, key: str, text: str = "text", count: str | None = None) -> DataFrame:
