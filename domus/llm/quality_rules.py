@@ -3,14 +3,15 @@
 A text's histogram of character classes, and that of its language's most common
 words, are compared with those of all texts in that language.  The measure is the
 Jensen-Shannon distance, 0 for equal histograms and 1 for disjoint ones.  A text
-passes if it is near enough to any of the languages; texts too short for a
-steady histogram are not judged by it.
+passes if it is near enough to any of the languages with listed words; texts too short
+for a steady histogram are not judged by it.  Texts in other languages are compared
+with the characters of their own language only, and have no word distance.
 
 Only built-in column functions run.  The counts are stored once below the shared
 checkpoint folder, since the references are sums over all of them.
 
 Defined results: a null or empty text has no words and so fails; repeated rows are
-judged each; where no text of a known language exists, only the counts decide.
+judged each; a text without a language has no word distance either.
 """
 
 from __future__ import annotations
@@ -84,7 +85,7 @@ def text_counts(documents: DataFrame) -> DataFrame:
                         F.size("common") - F.size(F.array_remove("common", w))).cast("long")).alias("common")))
 
 
-def distance(counts: Column, total: Column, reference: list[float]) -> Column:
+def distance(counts: Column, total: Column, reference: Column) -> Column:
     """Jensen-Shannon distance of a histogram of ``counts`` from the shares in ``reference``."""
 
     def part(p: Column, q: Column) -> Column:
@@ -92,7 +93,7 @@ def distance(counts: Column, total: Column, reference: list[float]) -> Column:
         return (F.when(p > 0, p * F.log2(p / middle)).otherwise(0.0)
                 + F.when(q > 0, q * F.log2(q / middle)).otherwise(0.0)) / 2
 
-    terms = F.zip_with(counts, F.array(*map(F.lit, reference)), lambda n, q: part(n / total, q))
+    terms = F.zip_with(counts, reference, lambda n, q: part(n / total, q))
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda total, x: total + x)))
 
 
@@ -100,6 +101,10 @@ def _with_rest(counts: Column, total: Column) -> Column:
     return F.concat(counts, F.array(total - F.aggregate(counts, F.lit(0).cast("long"), lambda s, n: s + n)))
 
 
+def _shares(counts: list[int]) -> Column:
+    return F.array(*[F.lit(n / sum(counts)) for n in counts])
+
+
 def _own_words(language: str) -> Column:
     at = list(COMMON_WORDS).index(language)
     size = len(COMMON_WORDS[language])
@@ -115,23 +120,35 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     counts = documents.sparkSession.read.parquet(path).withColumn("base_failed", failed)
 
     # One row for each language and bin of its histograms comes to the driver.
-    bins = F.concat("characters", F.coalesce(*[F.when(F.col("lang") == x, _own_words(x)) for x in COMMON_WORDS]))
-    summed = (counts.filter(F.col("lang").isin(list(COMMON_WORDS)) & ~F.col("base_failed"))
-              .select("lang", F.posexplode(bins).alias("bin", "n")).groupBy("lang", "bin").agg(F.sum("n").alias("n")))
+    words = F.coalesce(*[F.when(F.col("lang") == x, _own_words(x)) for x in COMMON_WORDS],
+                       F.array().cast("array<bigint>"))
+    summed = (counts.filter(F.col("lang").isNotNull() & ~F.col("base_failed"))
+              .select("lang", F.posexplode(F.concat("characters", words)).alias("bin", "n"))
+              .groupBy("lang", "bin").agg(F.sum("n").alias("n")))
     totals: dict[str, dict[int, int]] = {}
     for row in summed.collect():
         totals.setdefault(row["lang"], {})[row["bin"]] = row["n"]
 
-    by_characters, by_words = [], []
+    by_characters, by_words, others = [], [], []
     classes = len(CHARACTER_CLASSES) + 2
     for language, found in sorted(totals.items()):
         values = [found[k] for k in sorted(found)]
-        characters, words = values[:classes], values[classes:]
-        by_characters.append(distance(F.col("characters"), F.col("n_chars"), [n / sum(characters) for n in characters]))
-        by_words.append(distance(_own_words(language), F.col("n_words"), [n / sum(words) for n in words]))
+        reference = _shares(values[:classes])
+        if language in COMMON_WORDS:
+            by_characters.append(distance(F.col("characters"), F.col("n_chars"), reference))
+            by_words.append(distance(_own_words(language), F.col("n_words"), _shares(values[classes:])))
+        else:
+            others += [F.lit(language), reference]
     nearest = lambda found: F.array_min(F.array(*found)) if found else F.lit(0.0)
-    judged = counts.withColumn("character_distance", F.when(F.col("n_chars") >= MIN_CHARS, nearest(by_characters)))
-    judged = judged.withColumn("word_distance", F.when(F.col("n_words") >= MIN_COMMON_WORDS, nearest(by_words)))
+    from_language = nearest(by_characters)
+    if others:
+        own = F.try_element_at(F.create_map(*others), F.col("lang"))
+        from_language = F.when(own.isNotNull(), distance(
+            F.col("characters"), F.col("n_chars"), own)).otherwise(from_language)
+    judged = counts.withColumn("character_distance", F.when(F.col("n_chars") >= MIN_CHARS, from_language))
+    has_words = F.col("lang").isin([x for x in COMMON_WORDS if x in totals])
+    judged = judged.withColumn("word_distance", F.when(
+        has_words & (F.col("n_words") >= MIN_COMMON_WORDS), nearest(by_words)))
     near = (F.coalesce("character_distance", F.lit(0.0)) <= MAX_CHARACTER_DISTANCE) & (
         F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
