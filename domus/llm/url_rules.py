@@ -49,9 +49,43 @@ SITE_RULES = (
     site_rule("allow", "org", "/fr/"),
 )
 
-#: Kinds of hosts whose pages are advertising or worse.
-JUNK_PATTERNS = tuple(UrlRule(word, rf"\A[^/]*\b{word}\b", "block", tuple(word.split("-"))) for word in (
-    "casino-win", "free-bets", "cheap-pills", "spam-farm", "adult-x", "ads-track"))
+#: Words that name a kind of junk, as whole words of a host or as a folder of a path.
+JUNK_WORDS = {
+    "gambling": "casino casinos poker roulette blackjack baccarat jackpot jackpots betting bets sportsbook sportsbooks "
+                "bookmaker bookmakers gambling",
+    "pills": "pills viagra cialis levitra kamagra sildenafil tadalafil tramadol xanax phentermine",
+    "adult": "adult porn porno pornos xxx nsfw hentai milf escorts camgirls sexcam sexcams",
+    "advertising": "ads adserver adservers adservice adserving advert adverts popunder popunders popads",
+    "spam": "spam",
+}
+#: Pairs of words that name junk only together, side by side in a host or path.
+JUNK_PAIRS = {
+    "gambling": ("online free slot", "slots"),
+    "advertising": ("ad banner", "server servers network exchange click"),
+    "tracking": ("ad click link email visitor user pixel", "track tracker trackers tracking"),
+    "tracking image": ("pixel beacon", "gif png"),
+}
+#: Words that make a junk word harmless, before and after it.
+HARMLESS_BEFORE = ("anti", "no", "stop", "young", "responsible")
+HARMLESS_AFTER = ("education", "learning", "literacy", "school", "care", "filter", "help", "aware", "addiction")
+
+
+def junk_word_rule(kind: str, word: str) -> UrlRule:
+    """A last part of a path, as in ``/wiki/Casino``, is the title of a page and no folder."""
+    before = "".join(f"(?<!(?<![a-z0-9]){w}[-.])" for w in HARMLESS_BEFORE)
+    after = rf"(?![a-z0-9]|[-.](?:{'|'.join(HARMLESS_AFTER)})(?![a-z0-9]))"
+    return UrlRule(f"{kind}: {word}", rf"(?ai)\A[^/]*(?<![a-z0-9]){before}{word}{after}|/{word}/", "block", (word,))
+
+
+def junk_pair_rule(kind: str, first: str, second: str) -> UrlRule:
+    return UrlRule(f"{kind}: {first} {second}", rf"(?ai)(?<![a-z0-9]){first}[-_./]{second}(?![a-z0-9])", "block",
+                   (first, second))
+
+
+JUNK_PATTERNS = (
+    *(junk_word_rule(kind, word) for kind, words in JUNK_WORDS.items() for word in words.split()),
+    *(junk_pair_rule(kind, first, second) for kind, (firsts, seconds) in JUNK_PAIRS.items()
+      for first in firsts.split() for second in seconds.split()))
 
 RULES = SITE_RULES + JUNK_PATTERNS
 
