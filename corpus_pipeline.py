@@ -14,7 +14,7 @@ return documents, with every column they had.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domus.llm.jobs import pseudonym_key, tokenizer_file
@@ -39,9 +39,26 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """A cut can fall inside a character; what is left of that character goes too."""
-    left = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    cut = remove_repeated_text(docs).withColumn("text", F.when(F.size("removed") > 0, left).otherwise(F.col("text")))
-    return _measured(cut.select(*docs.columns))
+    # Other columns may have the names of the operator's results, so they are numbered meanwhile.
+    names = [c if c.lower() in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)]
+    left = F.transform(F.array(F.col("text").cast("binary")), lambda raw: _without(raw, F.col("removed")))[0]
+    cut = remove_repeated_text(docs.toDF(*names)).withColumn(
+        "text", F.when(F.size("removed") > 0, left).otherwise(F.col("text")))
+    return _measured(cut.select(*names).toDF(*docs.columns))
+
+
+def _without(raw: Column, removed: Column) -> Column:
+    """The text of ``raw`` without the stretches ``removed``, each widened to whole characters."""
+
+    def widened(at: Column, step: int) -> Column:
+        """``at``, or the nearest end of a character in the direction of ``step``."""
+        inside = lambda n: F.hex(F.substring(raw, at + n * step + 1, F.lit(1))).between("80", "BF")
+        return at + step * F.when(~inside(0), 0).when(~inside(1), 1).when(~inside(2), 2).otherwise(3)
+
+    begins = F.concat(F.array(F.lit(0)), F.transform(removed, lambda s: widened(s["end"].cast("int"), 1)))
+    ends = F.concat(F.transform(removed, lambda s: widened(s["start"].cast("int"), -1)), F.array(F.octet_length(raw)))
+    return F.array_join(F.zip_with(begins, ends, lambda a, b: F.substring(
+        raw, a + 1, F.greatest(b - a, F.lit(0))).cast("string")), "")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
