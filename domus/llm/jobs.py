@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domus.llm.byte_bpe import encoded_and_decoded
+from domus.llm.centroids import cluster_vectors
 from domus.llm.near_duplicates import labelled_components, near_duplicates
 from domus.llm.packing import pack_documents
 from domus.llm.pseudonyms import pseudonymise
 from domus.llm.quality_classifier import quality_score, train_quality
 from domus.llm.quality_rules import judge_quality
 from domus.llm.repeated_text import remove_repeated_text
+from domus.llm.simhash import simhash_components
 from domus.llm.toxicity import toxicity_score, train_toxicity
 from domus.llm.url_rules import judge_urls
+from domus.llm.whitening import whiten
 from domus.sources.tables import read_table
 
 
@@ -106,3 +109,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _fold(5) == 0
     model = train_toxicity(documents, read_table(spark, data_dir, "labels"), ~held_out)
     return _scored(documents, toxicity_score(model, "text"), held_out)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight strongest components of all, scaled to unit variance."""
+    return whiten(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one of 16 clusters that each embedding belongs to, with how tight the clusters are."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and the group of documents with nearly the same one."""
+    return simhash_components(read_table(spark, data_dir, "documents", ["doc_id", "text"]))

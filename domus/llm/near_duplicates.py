@@ -105,7 +105,7 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _stored(frame: DataFrame, name: str) -> DataFrame:
+def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write to the shared folder and read back: computed once, and safe from lost executors."""
     path = work_dir(frame.sparkSession, name)
     frame.write.parquet(path)
@@ -133,7 +133,7 @@ def _bands(signed: DataFrame) -> DataFrame:
         lambda k: F.xxhash64(k, F.substring("signature", k * size + 1, F.lit(size))))).alias("band"))
 
 
-def _min_labels(links: DataFrame) -> DataFrame:
+def component_labels(links: DataFrame) -> DataFrame:
     """The least node of every node's component, given undirected ``links`` (a, b).
 
     In turn, each node's greater neighbours and then its smaller ones are hung on
@@ -151,7 +151,7 @@ def _min_labels(links: DataFrame) -> DataFrame:
 
     edges, before = links.filter("a != b").distinct(), None
     while True:
-        edges = _stored(hung(hung(edges, True), False), "components")
+        edges = stored(hung(hung(edges, True), False), "components")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
@@ -186,7 +186,7 @@ def _confirmed(pairs: DataFrame, known: DataFrame) -> DataFrame:
     # Sizes alone already rule out sets of which one is below three quarters of the other.
     sizes = beside(pairs, "n_shingles").filter(
         100 * F.least("one", "other") >= SIMILARITY_PERCENT * F.greatest("one", "other")).select("a", "b")
-    likely = _stored(beside(sizes, "signature").filter(survives("one", "other")).select("a", "b"), "likely-pairs")
+    likely = stored(beside(sizes, "signature").filter(survives("one", "other")).select("a", "b"), "likely-pairs")
     return beside(likely, "text").filter(overlap("one", "other")).select("a", "b")
 
 
@@ -206,7 +206,7 @@ def _leftover_pairs(left: DataFrame, known: DataFrame) -> DataFrame:
         return pd.Series([word_shingles(t).view(np.int64) for t in series])
 
     nodes = known.join(left.select("node", "component").distinct(), "node")
-    held = _stored(nodes.select("node", "component", F.explode(shingles("text")).alias("shingle")), "left-shingles")
+    held = stored(nodes.select("node", "component", F.explode(shingles("text")).alias("shingle")), "left-shingles")
     elsewhere = held.groupBy("shingle").agg(
         F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most").select("shingle")
     bit = F.expr("shiftleft(1L, cast(shingle & 63 as int))")
@@ -215,7 +215,7 @@ def _leftover_pairs(left: DataFrame, known: DataFrame) -> DataFrame:
     shared = held.join(elsewhere, "shingle").groupBy("node").agg(F.count("*").alias("shared"), bitmap.alias("bits")).join(
         known.select("node", "n_shingles"), "node").filter(
         100 * F.col("shared") >= SIMILARITY_PERCENT * F.col("n_shingles"))
-    open_nodes = _stored(left.join(shared, "node"), "open-nodes")
+    open_nodes = stored(left.join(shared, "node"), "open-nodes")
     one, other = open_nodes.alias("one"), open_nodes.alias("other")
     enough = (100 + SIMILARITY_PERCENT) * F.least("one.shared", "other.shared") >= SIMILARITY_PERCENT * (
         F.col("one.n_shingles") + F.col("other.n_shingles"))
@@ -232,7 +232,7 @@ def _leftover_pairs(left: DataFrame, known: DataFrame) -> DataFrame:
 def near_duplicates(documents: DataFrame) -> NearDuplicates:
     """Find the components of linked documents among all rows of ``documents`` (doc_id, text)."""
     documents = documents.select("doc_id", row_key().alias("row_key"), "text")
-    signed = _stored(documents.mapInPandas(
+    signed = stored(documents.mapInPandas(
         _signed, "doc_id long, row_key long, n_shingles long, node long, signature binary"), "signatures")
     nodes = signed.select("doc_id", "row_key", "n_shingles", "node")
     single = signed.filter("node is not null").groupBy("node").agg(
@@ -240,12 +240,12 @@ def near_duplicates(documents: DataFrame) -> NearDuplicates:
 
     bands = _bands(single)
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
-    buckets = _stored(bands.join(shared, "band"), "buckets")
+    buckets = stored(bands.join(shared, "band"), "buckets")
     around = buckets.groupBy("node").agg(F.sum("n").alias("around"))
-    buckets = _stored(buckets.drop("n").join(around, "node"), "weighed-buckets")
+    buckets = stored(buckets.drop("n").join(around, "node"), "weighed-buckets")
     # Only nodes that share a bucket are ever compared; their texts are fetched once.
     met = buckets.select("node").distinct()
-    known = _stored(single.join(met, "node").join(documents, "row_key").groupBy("node").agg(
+    known = stored(single.join(met, "node").join(documents, "row_key").groupBy("node").agg(
         F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"),
         F.min("text").alias("text")), "met-nodes")
 
@@ -264,9 +264,9 @@ def near_duplicates(documents: DataFrame) -> NearDuplicates:
                 F.col("pivot").alias("a"), F.col("node").alias("b"))
         else:
             pairs = _leftover_pairs(placed.join(mixed.select("band"), "band"), known)
-        found = _stored(_confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+        found = stored(_confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                                    known), "links")
-        components = _min_labels(found if components is None else found.unionAll(components))
+        components = component_labels(found if components is None else found.unionAll(components))
     return NearDuplicates(nodes, components)
 
 
