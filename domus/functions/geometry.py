@@ -30,16 +30,14 @@ def great_circle_cm(longitude_a, latitude_a, longitude_b, latitude_b) -> Column:
     return F.round(F.lit(200.0 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))).cast("bigint")
 
 
-def cube(longitude_e6, latitude_e6, side_m: float) -> list[Column]:
-    """Which cube of a grid through the globe a position lies in.
+def through_globe(longitude_e6, latitude_e6) -> list[Column]:
+    """A position as metres along three axes from the globe's centre.
 
-    Positions less than ``side_m`` apart lie in the same or in touching cubes,
-    near the poles and the date line too.
+    Straight lines between such points are never longer than the way over the ground, and
+    neither the poles nor the date line part neighbours.
     """
     lon, lat = F.radians(_col(longitude_e6) / F.lit(1e6)), F.radians(_col(latitude_e6) / F.lit(1e6))
-    scale = F.lit(EARTH_RADIUS_M / side_m)
-    return [F.floor(axis * scale).cast("int")
-            for axis in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
+    return [F.lit(float(EARTH_RADIUS_M)) * axis for axis in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
 
 
 def edges(border) -> Column:

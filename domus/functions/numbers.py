@@ -53,6 +53,11 @@ def safe_int(c) -> Column:
     return F.coalesce(exact, F.when(t.try_cast("double") == F.lit(0.0), F.lit(0)))
 
 
+def safe_whole(c) -> Column:
+    """Like ``safe_int``, but as a double, so that numbers beyond the int range keep their size."""
+    return F.coalesce(safe_int(c).cast("double"), F.round(safe_double(c)))
+
+
 def parse_price(c, strip: str = PRICE_STRIP) -> Column:
     """Strip letters, spaces and commas, then parse a plain decimal.
 

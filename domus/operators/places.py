@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from domus.functions.geometry import cube, edges, great_circle_cm, holds, possible_position
+from domus.functions.geometry import edges, great_circle_cm, holds, possible_position, through_globe
 from domus.session import stage
 
 POSITION = ["longitude_e6", "latitude_e6"]
 
 #: Sides of the cubes searched for neighbours, in metres; the last reaches around the globe.
-SEARCH_SIDES_M = [100 * 4 ** k for k in range(10)]
+SEARCH_SIDES_M = [400 * 2 ** k for k in range(17)]
 
 
 def with_positions(listings: DataFrame, points: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def nearest_listings(listings: DataFrame, kind: str, value: str, count: int = 5,
     coordinates (see ``with_positions``).
 
     A position is settled as soon as enough listings lie less than a cube's side away, as all of
-    those are in its own and the touching cubes.  The others go on to cubes four times as
+    those are in its own and the touching cubes.  The others go on to cubes twice as
     wide.  These have few others around them, so however dense a town is, only a few
     positions at its edge are compared with all of it.
     """
@@ -81,21 +81,28 @@ def nearest_listings(listings: DataFrame, kind: str, value: str, count: int = 5,
     # One more than asked for, as a listing finds itself.
     wanted = count + 1
     first = Window.partitionBy(*place).orderBy("listing_id")
-    homes = stage(listings.select(*place, "listing_id", F.col(value).alias("value"))
-                  .withColumn("__rank", F.row_number().over(first)).where(F.col("__rank") <= wanted)
-                  .groupBy(*place).agg(F.array_sort(F.collect_list(F.struct("listing_id", "value"))).alias("homes")))
-    steps = F.array(*[F.lit(k) for k in (-1, 0, 1)])
-    open_places, found = homes.select(*place), None
+    axes = ["__x", "__y", "__z"]
+    homes = (listings.select(*place, "listing_id", F.col(value).alias("value"))
+             .withColumn("__rank", F.row_number().over(first)).where(F.col("__rank") <= wanted)
+             .groupBy(*place).agg(F.array_sort(F.collect_list(F.struct("listing_id", "value"))).alias("homes")))
+    homes = stage(homes.select("*", *[c.alias(a) for a, c in zip(axes, through_globe(*POSITION))]))
+    # A row is small but is compared with many others, so rows are dealt out by number, not by size.
+    tasks = int(listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    open_places, found = homes.drop("homes"), None
     for side in sides_m:
         last = side == sides_m[-1]
-        cubes = ["__x", "__y", "__z"]
-        around = open_places.select(F.struct(*place).alias("__from"), "__kind", *[
-            c.alias(name) for c, name in zip(cube(*POSITION, side), cubes)])
-        for name in cubes:
-            around = around.withColumn("__step", F.explode(steps)).withColumn(name, F.col(name) + F.col("__step")).drop("__step")
-        there = homes.select("*", *[c.alias(name) for c, name in zip(cube(*POSITION, side), cubes)])
-        cm = great_circle_cm("__from.longitude_e6", "__from.latitude_e6", *POSITION)
-        met = around.join(there, ["__kind", *cubes]).select("__from", cm.alias("cm"), "homes")
+        cubes = {f"{a}_cube": F.floor(F.col(a) / F.lit(float(side))).cast("int") for a in axes}
+        around = open_places.repartition(tasks, *place).withColumns(cubes)
+        for cube in cubes:
+            around = around.withColumn(cube, F.explode(F.array(*[F.col(cube) + step for step in (-1, 0, 1)])))
+        here, there = around.alias("here"), homes.withColumns(cubes).alias("there")
+        same = [F.col(f"here.{c}") == F.col(f"there.{c}") for c in ["__kind", *cubes]]
+        apart = sum((F.pow(F.col(f"here.{a}") - F.col(f"there.{a}"), 2) for a in axes), F.lit(0.0))
+        if not last:
+            same.append(apart <= float(side) ** 2)
+        met = here.join(there, same).select(
+            F.struct(*[f"here.{c}" for c in place]).alias("__from"), "there.homes",
+            great_circle_cm(*[f"{side}.{c}" for side in ("here", "there") for c in POSITION]).alias("cm"))
         if not last:
             met = met.where(F.col("cm") < 100 * side)
         closest = Window.partitionBy("__from").orderBy("cm", "listing_id")

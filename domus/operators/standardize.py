@@ -33,12 +33,12 @@ def standardize_text(df: DataFrame) -> DataFrame:
 def parse_values(df: DataFrame, price_parser=numbers.parse_price) -> DataFrame:
     """Parse measures, price and date in place; invalid text becomes NULL.
 
-    Surface stays a double; rooms, bathrooms, floor and year are ints rounded
-    half away from zero.
+    Rooms, bathrooms, floor and year are rounded half away from zero.  All measures
+    are doubles, so that absurd numbers count as out of range and not as missing.
     """
     exprs = {"surface_m2": numbers.safe_double("surface_m2")}
     for c in ["num_rooms", "num_bathrooms", "floor", "year_built"]:
-        exprs[c] = numbers.safe_int(c)
+        exprs[c] = numbers.safe_whole(c)
     exprs["price"] = price_parser("price")
     exprs["listing_date"] = dates.parse_listing_date("listing_date")
     return df.withColumns(exprs)

@@ -47,27 +47,34 @@ def _rounded_ratio(total, count):
     return F.round(total.cast("decimal(38,10)") / count.cast("decimal(38,0)"), 2).cast("double")
 
 
-def dim_location(clean: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """One row per location: surrogate key, neighborhood and city counts, city means.
+def location_totals(clean: DataFrame) -> DataFrame:
+    """Per location: number of listings, and exact sums of price and surface, which can be added to and taken from."""
+    return clean.groupBy(*LOCATION).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.sum(F.col("price").cast("decimal(38,6)")).alias("price_sum"),
+        F.sum(F.col("surface_m2").cast("decimal(38,0)")).alias("surface_sum"))
 
-    One aggregate per location carries counts and exact decimal sums; the city
-    figures are window sums over that small table, so the cleaned layer is
-    scanned and shuffled once and no join is needed.
-    """
-    hoods = clean.groupBy(*LOCATION).agg(
-        F.count(F.lit(1)).alias("listing_count_neighborhood"),
-        F.sum(F.col("price").cast("decimal(38,6)")).alias("__price_sum"),
-        F.sum(F.col("surface_m2").cast("decimal(38,0)")).alias("__surface_sum"))
+
+def dim_location_of_totals(totals: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The location dimension from ``location_totals``; city figures are window sums over that small table."""
     per_city = Window.partitionBy(*CITY)
-    city_n = F.sum("listing_count_neighborhood").over(per_city)
-    return hoods.select(
-        location_key().alias("location_key"), *LOCATION, "listing_count_neighborhood",
+    city_n = F.sum("listings").over(per_city)
+    return totals.select(
+        location_key().alias("location_key"), *LOCATION, F.col("listings").alias("listing_count_neighborhood"),
         city_n.alias("listing_count_city"),
-        _rounded_ratio(F.sum("__price_sum").over(per_city), city_n).alias("avg_price_city"),
-        _rounded_ratio(F.sum("__surface_sum").over(per_city), city_n).alias("avg_surface_city"),
+        _rounded_ratio(F.sum("price_sum").over(per_city), city_n).alias("avg_price_city"),
+        _rounded_ratio(F.sum("surface_sum").over(per_city), city_n).alias("avg_surface_city"),
         _stamp(run_ts).alias("created_at"))
 
 
+def dim_location(clean: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """One row per location: surrogate key, neighborhood and city counts, city means.
+
+    The cleaned layer is scanned and shuffled once, and no join is needed.
+    """
+    return dim_location_of_totals(location_totals(clean), run_ts)
+
+
 def dim_property(clean: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Descriptive attributes of each cleaned listing, keyed by its listing id."""
     return clean.select(

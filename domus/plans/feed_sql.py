@@ -86,8 +86,9 @@ PARSED = f"""(SELECT listing_id, source_file, source_line, ingestion_timestamp,
   {title('country')} AS country, {title('city')} AS city, {title('neighborhood')} AS neighborhood,
   lower({blank('condition')}) AS condition, lower({blank('heating_type')}) AS heating_type,
   upper({blank('energy_rating')}) AS energy_rating, {yes_no('parking')} AS parking,
-  {num('surface_m2')} AS surface_m2, {whole('num_rooms')} AS num_rooms,
-  {whole('num_bathrooms')} AS num_bathrooms, {whole('floor')} AS floor, {whole('year_built')} AS year_built,
+  {num('surface_m2')} AS surface_m2, round({num('num_rooms')}) AS num_rooms,
+  round({num('num_bathrooms')}) AS num_bathrooms, round({num('floor')}) AS floor,
+  round({num('year_built')}) AS year_built,
   {price('price')} AS price, {listing_date('listing_date')} AS listing_date
 FROM {NEWEST})"""
 
@@ -381,3 +382,38 @@ SELECT load_id, count(*)::BIGINT AS dated_rows, min(delay)::INTEGER AS min_delay
        max(delay)::INTEGER AS max_delay_days, count(*) FILTER (WHERE delay < 0)::BIGINT AS dated_after_load
 FROM d WHERE delay IS NOT NULL GROUP BY load_id
 """
+
+
+def _origin(column: str, chain: dict[str, str]) -> str:
+    """SQL: one of the labels of ``chain`` (source -> SQL of its value), the first whose value is not NULL."""
+    tests = " ".join(f"WHEN {value} IS NOT NULL THEN '{name}'" for name, value in chain.items())
+    return f"CASE {tests} ELSE 'default' END AS {column}"
+
+
+_TRACED = f"""(
+WITH p AS {PARSED}, cm AS ({CITY_MODES_SQL}), gm AS ({GLOBAL_MODES_SQL}), m AS ({GLOBAL_MEDIANS_SQL})
+SELECT p.listing_id, p.source_file, p.source_line, {", ".join(
+    [_origin(c, {"own": f"p.{c}", "city_mode": f"cm.mode_{c}", "global_mode": f"gm.mode_{c}"})
+     for c in ["property_type", "country", "condition", "heating_type", "energy_rating"]]
+    + [_origin("city", {"own": "p.city", "global_mode": "gm.mode_city"}),
+       _origin("neighborhood", {"own": "p.neighborhood", "city_mode": "cm.mode_neighborhood"}),
+       _origin("parking", {"own": "p.parking"}), _origin("listing_date", {"own": "p.listing_date"})]
+    + [_origin(c, {"own": f"p.{c}", "median": f"m.median_{name}"}) for c, name in
+       {"surface_m2": "surface", "num_rooms": "rooms", "num_bathrooms": "bathrooms", "floor": "floor",
+        "year_built": "year", "price": "price"}.items()])}
+FROM p LEFT JOIN cm ON p.city IS NOT DISTINCT FROM cm.city CROSS JOIN gm CROSS JOIN m)"""
+
+_CLEANED = f"(SELECT * FROM {_FILLED} WHERE {_RANGE_OK})"
+
+IMPUTATION_REPORT_SQL = f"""
+WITH kept AS MATERIALIZED (SELECT t.* FROM {_TRACED} t JOIN {_CLEANED} f ON t.listing_id IS NOT DISTINCT FROM f.listing_id)
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS origin, count(*)::BIGINT AS listings, count(*) / (SELECT count(*) FROM kept) AS share "
+    f"FROM kept GROUP BY {c}" for c in _CONTENT)
+
+TRACE_LISTING_PRICE_SQL = f"""
+SELECT f.listing_id, t.source_file, t.source_line, n.price AS price_text,
+       CASE t.price WHEN 'own' THEN 'parsed' ELSE t.price END AS origin, f.price
+FROM {_CLEANED} f JOIN {_TRACED} t ON t.listing_id IS NOT DISTINCT FROM f.listing_id
+JOIN {NEWEST} n ON n.listing_id IS NOT DISTINCT FROM f.listing_id
+"""

@@ -14,6 +14,7 @@ Steps, in an order that is part of the result:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,15 +41,16 @@ _TYPED_COLUMNS = ["listing_id", "property_type", "country", "city", "neighborhoo
                   "condition", "heating_type", "parking", "energy_rating", "ingestion_timestamp"]
 
 
-def deduplicated_rows(bronze: DataFrame, keep: str = "newest", price_parser=None) -> DataFrame:
+def deduplicated_rows(bronze: DataFrame, keep: str = "newest", price_parser=None, carry: Sequence[str] = ()) -> DataFrame:
     """One row per listing id, standardised and parsed, not yet imputed.
 
     ``keep="newest"`` keeps the newest delivery (the cleaning code's rule);
     ``keep="first"`` keeps the first delivery, as the documentation describes.
-    ``price_parser`` swaps the price rule (for instance ``parse_price_symbols``).
+    ``price_parser`` swaps the price rule (for instance ``parse_price_symbols``);
+    ``carry`` names further columns of the delivery to keep.
     """
     picked = {"newest": dedup_latest, "first": dedup_keep_first}[keep]
-    rows = picked(bronze.select(*_TYPED_COLUMNS, "source_file", "source_line"))
+    rows = picked(bronze.select(*_TYPED_COLUMNS, "source_file", "source_line", *carry))
     return clean_rows(rows) if price_parser is None else parse_values(standardize_text(rows), price_parser)
 
 
@@ -59,18 +61,19 @@ def imputation_statistics(rows: DataFrame, exact_medians: bool = True) -> tuple[
     return city_modes(rows), modes, medians
 
 
-def impute_rows(rows: DataFrame, as_of: dt.date, statistics=None) -> DataFrame:
-    """Fill every missing value of deduplicated, parsed rows."""
+def impute_rows(rows: DataFrame, as_of: dt.date, statistics=None, origins: bool = False) -> DataFrame:
+    """Fill every missing value of deduplicated, parsed rows; ``origins`` also says from where."""
     by_city, modes, medians = statistics or imputation_statistics(rows)
-    filled = impute_categoricals(rows, by_city, modes)
-    return impute_numerics(filled, as_of, medians)
+    filled = impute_categoricals(rows, by_city, modes, origins)
+    return impute_numerics(filled, as_of, medians, origins)
 
 
-def finalize(filled: DataFrame, as_of: dt.date, run_ts: dt.datetime, outliers: str = "drop") -> DataFrame:
+def finalize(filled: DataFrame, as_of: dt.date, run_ts: dt.datetime, outliers: str = "drop",
+             carry: Sequence[str] = ()) -> DataFrame:
     """Range-filter on the pre-cast values, then cast and derive the silver columns.
 
     ``outliers="flag"`` keeps every row and adds ``outlier_reasons`` instead,
-    as the documentation describes.
+    as the documentation describes.  ``carry`` names further columns to keep.
     """
     if outliers == "drop":
         kept = filled.where(valid_row(as_of))
@@ -80,7 +83,7 @@ def finalize(filled: DataFrame, as_of: dt.date, run_ts: dt.datetime, outliers: s
         raise ValueError(f"outliers must be 'drop' or 'flag', not {outliers!r}")
 
     def to_int(c):
-        return F.round(F.col(c)).cast("int")
+        return F.round(F.col(c)).try_cast("int")
 
     d = F.col("listing_date")
     return kept.select(
@@ -95,7 +98,7 @@ def finalize(filled: DataFrame, as_of: dt.date, run_ts: dt.datetime, outliers: s
         property_age("year_built", as_of).alias("property_age"),
         days_on_market(d, as_of).alias("days_on_market"),
         "ingestion_timestamp", F.lit(run_ts).cast("timestamp").alias("processed_at"),
-        *(["outlier_reasons"] if outliers == "flag" else []))
+        *(["outlier_reasons"] if outliers == "flag" else []), *carry)
 
 
 def build_silver(bronze: DataFrame, as_of: dt.date = DEFAULT_AS_OF,

@@ -69,15 +69,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or configured
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint in the shared checkpoint folder.
+def stage(df: DataFrame, name: str = "staged") -> DataFrame:
+    """Store ``df`` as Parquet in the shared checkpoint folder and read it back.
 
     Used where one intermediate result feeds several later steps: it is
-    computed once, and the lineage is cut so a lost executor costs a re-read,
-    not a recomputation.
+    computed once, later steps read only the columns they need, and a lost
+    executor costs a re-read, not a recomputation.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

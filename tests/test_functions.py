@@ -15,6 +15,11 @@ def one_col(spark, values, expr):
     return [r[0] for r in df.select(expr(F.col("s"))).collect()]
 
 
+def test_numbers_beyond_the_int_range_stay_numbers(spark):
+    assert one_col(spark, ["99999999999", "-2.5", "2.5", "1e400", "0e400", "x", None], numbers.safe_whole) == [
+        99999999999.0, -3.0, 3.0, None, 0.0, None, None]
+
+
 def test_plain_decimals(spark):
     vals = ["72.5", " 85 ", "2.0", "2.5", "-2.5", "n/a", "1e2", "nan", "inf", "12d", "three", "12.", ".5",
             "1E400", "0x1p3", "2,5", "", None, "\t3"]
