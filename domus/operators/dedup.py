@@ -29,6 +29,17 @@ def oldest_first() -> list[Column]:
             F.col("source_file").asc_nulls_last(), F.col("source_line").asc_nulls_last()]
 
 
+def newer_than(known: str) -> Column:
+    """Whether a row is newer than the delivery in the struct ``known``, or there is none.
+
+    The order is that of ``newest_first``, so one delivery at a time leads to the same row as all at once.
+    """
+    position = lambda of: F.struct(F.col(f"{of}source_file"), F.col(f"{of}source_line"))
+    later = F.col("ingestion_timestamp") > F.col(f"{known}.ingestion_timestamp")
+    tie = F.col("ingestion_timestamp") == F.col(f"{known}.ingestion_timestamp")
+    return F.col(known).isNull() | later | (tie & (position("") < position(f"{known}.")))
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first in ``order``.  NULL keys form one group."""
     w = Window.partitionBy(*keys).orderBy(*order)

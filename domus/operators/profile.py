@@ -25,6 +25,31 @@ def _unpivot(row: DataFrame, names: Sequence[str], metrics: Sequence[str]) -> Da
     return row.select(items.alias("__r")).select("__r.*")
 
 
+def column_catalog(table: DataFrame, name: str) -> DataFrame:
+    """Per column of ``table``: position, type, and exact numbers of rows, NULLs and different values.
+
+    All columns go through one shuffle: each (column, value) is counted, and then each column's
+    counts are added up.  A digest stands for a long text, so what is shuffled stays small.
+    """
+    def text(c: str, kind: str) -> Column:
+        value = F.col(f"`{c}`")
+        if kind == "string":
+            return F.when(F.length(value) > 64, F.concat(F.lit("long "), F.sha2(value, 256))).otherwise(value)
+        return (value + F.lit(0.0) if kind in ("double", "float") else value).cast("string")  # -0.0 is 0.0
+
+    cells = F.posexplode(F.array(*[text(c, kind) for c, kind in table.dtypes])).alias("position", "value")
+    counts = table.select(cells).groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = counts.groupBy("position").agg(
+        F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+        F.count("value").alias("distinct_count"))
+    columns = F.posexplode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("data_type"))
+                                     for c, kind in table.dtypes])).alias("position", "column")
+    every = table.sparkSession.range(1).select(columns)  # a table without rows has columns too
+    return every.join(found, "position", "left").select(
+        F.lit(name).alias("table_name"), "column.column_name", (F.col("position") + 1).alias("position"), "column.data_type",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "null_count", "distinct_count")])
+
+
 def null_profile(feed: DataFrame, columns: Sequence[str] = DATA_FIELDS) -> DataFrame:
     """Per column: NULL values, blank values (empty after trimming spaces) and the row count."""
     aggs = [F.count(F.lit(1)).alias("rows")]

@@ -8,11 +8,13 @@ given; the returned DataFrames read the stored tables back.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domus.operators import quality, star
+from domus.operators.profile import column_catalog
 from domus.operators.quality import Check
 from domus.schema import DEFAULT_RUN_TS
 from domus.session import work_dir
@@ -100,6 +102,13 @@ def gold_star_build(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DE
     return table_row_counts(read_star(spark, paths))
 
 
+def data_catalog(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Every column of every layer: position, type, missing and different values."""
+    clean = read_table(spark, data_dir, "listing_clean")
+    tables = {"bronze": read_table(spark, data_dir, "listing_feed"), "silver": clean, **star.build_star(clean, run_ts)}
+    return reduce(DataFrame.unionByName, [column_catalog(table, name) for name, table in tables.items()])
+
+
 def relationship_orphans(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Fact foreign-key values with no row in their dimension, per key, with the rows holding them."""
     out = None

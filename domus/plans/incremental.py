@@ -5,7 +5,7 @@ keeps the statistics of the last full build frozen and reprocesses only the
 listings that the new loads deliver a newer row for.  Their previous cleaned
 rows are replaced (or dropped, when the newer row fails the range rules, as
 a rebuild would do); all other rows are kept as stored.  ``latest`` holds the
-load time of every listing's newest delivered row, including listings the
+load time and position of every listing's newest delivered row, including listings the
 cleaned layer dropped, so an old row arriving late never revives one.
 """
 
@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domus.operators.dedup import dedup_latest
+from domus.operators.dedup import dedup_latest, newer_than
 from domus.operators.stats import join_null_safe
 from domus.plans import silver
 from domus.schema import DEFAULT_AS_OF, DEFAULT_RUN_TS
@@ -24,10 +24,12 @@ from domus.sources.tables import read_table
 from domus.session import stage
 
 
+DELIVERY = ["ingestion_timestamp", "source_file", "source_line"]
+
+
 def newest_deliveries(bronze: DataFrame) -> DataFrame:
-    """Per listing id: the load time of its newest delivered row."""
-    return (dedup_latest(bronze.select("listing_id", "ingestion_timestamp", "source_file", "source_line"))
-            .select("listing_id", "ingestion_timestamp"))
+    """Per listing id: the load time and source position of its newest delivered row."""
+    return dedup_latest(bronze.select("listing_id", *DELIVERY))
 
 
 def refresh_silver(previous: DataFrame, latest: DataFrame, new_bronze: DataFrame, statistics,
@@ -35,15 +37,13 @@ def refresh_silver(previous: DataFrame, latest: DataFrame, new_bronze: DataFrame
                    ) -> tuple[DataFrame, DataFrame]:
     """Apply new bronze rows to a cleaned layer; returns (refreshed layer, refreshed ``latest``)."""
     rows = silver.deduplicated_rows(new_bronze)
-    known = latest.select("listing_id", F.col("ingestion_timestamp").alias("__known_ts"))
-    newer = (join_null_safe(rows, known, ["listing_id"], "left")
-             .where(F.col("__known_ts").isNull() | (F.col("ingestion_timestamp") > F.col("__known_ts")))
-             .drop("__known_ts"))
+    known = latest.select("listing_id", F.struct(*DELIVERY).alias("__known"))
+    newer = join_null_safe(rows, known, ["listing_id"], "left").where(newer_than("__known")).drop("__known")
     cleaned = silver.finalize(silver.impute_rows(newer, as_of, statistics), as_of, run_ts)
     touched = newer.select("listing_id")
     kept = join_null_safe(previous, touched, ["listing_id"], "left_anti")
     refreshed_latest = join_null_safe(latest, touched, ["listing_id"], "left_anti").unionByName(
-        newer.select("listing_id", "ingestion_timestamp"))
+        newer.select("listing_id", *DELIVERY))
     return kept.unionByName(cleaned.select(*previous.columns)), refreshed_latest
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from domus.operators import quality, star
+from domus.operators.dedup import newer_than
 from domus.operators.stats import join_null_safe
 from domus.plans import silver
 from domus.plans.gold import DECLARED_CHECKS
@@ -120,10 +121,7 @@ def run_new_loads(spark: SparkSession, root: str, feed: DataFrame, as_of: dt.dat
     statistics = _stored_statistics(versions, rows)
     known = versions.read("deliveries", rows.select("listing_id", *DELIVERY).schema).select(
         "listing_id", F.struct(*DELIVERY).alias("known"))
-    position = lambda of: F.struct(F.col(f"{of}source_file"), F.col(f"{of}source_line"))
-    newer = (F.col("known").isNull() | (F.col("ingestion_timestamp") > F.col("known.ingestion_timestamp"))
-             | ((F.col("ingestion_timestamp") == F.col("known.ingestion_timestamp")) & (position("") < position("known."))))
-    rows = stage(join_null_safe(rows, known, ["listing_id"], "left").where(newer).drop("known"))
+    rows = stage(join_null_safe(rows, known, ["listing_id"], "left").where(newer_than("known")).drop("known"))
     _replace_listings(versions, rows.select("listing_id"), rows, statistics, as_of, run_ts)
     versions.publish()
     return versions

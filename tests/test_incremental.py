@@ -26,6 +26,17 @@ def test_refresh_matches_rebuild_with_frozen_statistics(spark, sf001):
     assert _rows(latest) == _rows(incremental.newest_deliveries(feed))
 
 
+def test_equal_load_times_go_by_source_position(spark, sf001):
+    """The same listing again, made up at an earlier position of the same time, wins as in a rebuild."""
+    feed = read_table(spark, sf001, "listing_feed").where("listing_id IS NOT NULL").limit(50)
+    again = feed.withColumns({"source_file": F.lit("a"), "price": F.lit("300001")})
+    stats = silver.imputation_statistics(silver.deduplicated_rows(feed))
+    refreshed, _ = incremental.refresh_silver(silver.build_silver(feed, statistics=stats),
+                                              incremental.newest_deliveries(feed), again, stats)
+    assert _rows(refreshed) == _rows(silver.build_silver(feed.unionByName(again), statistics=stats))
+    assert {r.price for r in refreshed.collect()} == {300001.0}
+
+
 def test_old_rows_arriving_late_change_nothing(spark, sf001):
     feed = read_table(spark, sf001, "listing_feed")
     first = feed.agg(F.min("load_id")).first()[0]
