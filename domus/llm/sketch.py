@@ -1,21 +1,20 @@
 """Document fingerprints: threshold-scaled sketches of a text's byte shingles.
 
 Every distinct run of eight bytes is hashed to 32 bits, and all hashes below a
-fixed threshold stay (one in 64 of them).  A sketch therefore grows with its
+fixed threshold stay (one in eight of them).  A sketch therefore grows with its
 text, sketches of parts merge into the sketch of the whole, and a short text can
-be measured against a very long one.  So that short texts can be compared too,
-the smallest hashes stay up to a least number, whatever the threshold.
+be measured against a very long one.  Seven zero bytes stand before and after a text, so that
+the shortest texts have several shingles too.
 
 A fingerprint is a string of eight hexadecimal digits per hash, in ascending
-order.  Defined results: a null or empty text has the empty fingerprint; a text
-below eight bytes has one hash, of all of it; equal texts have equal fingerprints.
+order.  Defined results: a null or empty text has the empty fingerprint, as may a text of a few
+bytes; equal texts have equal fingerprints; an empty table gives no rows.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
@@ -23,45 +22,32 @@ from pyspark.sql.types import DoubleType, StringType
 from domus.llm.words import mix
 
 SHINGLE_BYTES = 8
-SPACE = 1 << 32
-THRESHOLD = SPACE // 64
-LEAST_HASHES = 128
+THRESHOLD = (1 << 32) // 8
 BLOCK_BYTES = 1 << 20
 
 
-def sketch(text: str | None, threshold: int = THRESHOLD, least: int = LEAST_HASHES) -> np.ndarray:
-    """The kept shingle hashes of a text, ascending."""
-    raw = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-    if len(raw) < SHINGLE_BYTES:
-        return np.array([xxhash.xxh32_intdigest(raw.tobytes())] if len(raw) else [], np.uint32)
+def sketch(text: str | None, threshold: int = THRESHOLD) -> np.ndarray:
+    """The shingle hashes of a text below the threshold, ascending."""
+    if not text:
+        return np.zeros(0, np.uint32)
+    around = bytes(SHINGLE_BYTES - 1)
+    raw = np.frombuffer(around + text.encode("utf-8", "replace") + around, np.uint8)
     kept = np.zeros(0, np.uint32)
     for start in range(0, len(raw) - SHINGLE_BYTES + 1, BLOCK_BYTES):
         block = raw[start:start + BLOCK_BYTES + SHINGLE_BYTES - 1]
         shingles = np.lib.stride_tricks.sliding_window_view(block, SHINGLE_BYTES)
         hashes = (mix(np.ascontiguousarray(shingles).view(np.uint64).ravel()) >> np.uint64(32)).astype(np.uint32)
-        kept = merged(kept, hashes, threshold, least)
+        kept = merged(kept, hashes[hashes < threshold])
     return kept
 
 
-def merged(one: np.ndarray, other: np.ndarray, threshold: int = THRESHOLD, least: int = LEAST_HASHES) -> np.ndarray:
+def merged(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """The sketch of two texts' shingles together."""
-    below = np.unique(np.concatenate([one[one < threshold], other[other < threshold]]))
-    return below if len(below) >= least else np.unique(np.concatenate([one, other]))[:least]
-
-
-def complete_below(hashes: np.ndarray, threshold: int = THRESHOLD, least: int = LEAST_HASHES) -> int:
-    """The bound under which a sketch holds every hash of its text."""
-    return SPACE if len(hashes) < least else max(threshold, int(hashes[-1]) + 1)
-
-
-def _within_both(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    bound = min(complete_below(one), complete_below(other))
-    return one[:np.searchsorted(one, bound)], other[:np.searchsorted(other, bound)]
+    return np.unique(np.concatenate([one, other]))
 
 
 def resemblance(one: np.ndarray, other: np.ndarray) -> float:
     """Estimated shared shingles over all shingles of both; 1 for two empty sketches."""
-    one, other = _within_both(one, other)
     shared = len(np.intersect1d(one, other, assume_unique=True))
     total = len(one) + len(other) - shared
     return shared / total if total else 1.0
@@ -69,7 +55,6 @@ def resemblance(one: np.ndarray, other: np.ndarray) -> float:
 
 def containment(part: np.ndarray, whole: np.ndarray) -> float:
     """Estimated share of the shingles of ``part`` that ``whole`` has too; 1 for an empty part."""
-    part, whole = _within_both(part, whole)
     return len(np.intersect1d(part, whole, assume_unique=True)) / len(part) if len(part) else 1.0
 
 
