@@ -26,16 +26,16 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from domus.llm.words import Remembered
-
 WINDOW = 2048
 END_TOKEN = 1
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
-#: Words whose ids a worker remembers; beyond it starts afresh.
-REMEMBERED_WORDS = 300_000
+#: Words whose ids a worker remembers, besides as many older ones.
+REMEMBERED_WORDS = 250_000
 #: ASCII separators that ``str.split`` takes for white space and tokenizers don't.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: The first character after the composed Latin letters.
+_AFTER_LATIN = "\u0250"
 _PLAIN_WORDS = re.compile(r"[^ \t\r\n]+")
 
 
@@ -62,19 +62,16 @@ class WordTokenizer:
         self.split = regex.compile(steps[0]["pattern"]["Regex"]).findall
         self.letters = _byte_letters()
         self.specials = [t["content"] for t in json.loads(self.tokenizer.to_str())["added_tokens"]]
-        self.parts = Remembered(self._encode_part)
-        self.words = Remembered(self._encode_word)
+        self.normalize, self.tokenize = self.tokenizer.normalizer.normalize_str, self.tokenizer.model.tokenize
+        self.words = RecentWords(self, {})
 
-    def _encode_part(self, part: str) -> bytes:
+    def encode_part(self, part: str) -> bytes:
+        """The ids of a match of the split pattern."""
         if not part.isascii():
             part = part.encode("utf-8", "replace").decode("latin-1")
         if not (part.isascii() and part.isprintable()):
             part = part.translate(self.letters)
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(part)]).tobytes()
-
-    def _encode_word(self, word: str) -> bytes:
-        word = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
-        return self.parts[word] if word.isalpha() else b"".join(map(self.parts.__getitem__, self.split(word)))
+        return array("I", [t.id for t in self.tokenize(part)]).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         text = text or ""
@@ -82,11 +79,32 @@ class WordTokenizer:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
         words = _PLAIN_WORDS.findall(text) if any(c in text for c in _SEPARATORS) else text.split()
         if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-            self.parts.clear()
+            self.words = RecentWords(self, dict(self.words))
         return np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4")
 
 
+class RecentWords(dict):
+    """The ids of words by word; those in ``older`` are taken over when they occur again, the rest is forgotten."""
+
+    def __init__(self, tokenizer: WordTokenizer, older: dict[str, bytes]):
+        super().__init__()
+        self.tokenizer, self.older = tokenizer, older
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            by = self.tokenizer
+            # Latin letters only need lower case; other scripts may be composed differently.
+            if word.isascii() or (word.isalpha() and max(word) < _AFTER_LATIN):
+                lower = word.lower()
+                parts = [lower] if lower.isalpha() else by.split(lower)
+                ids = by.encode_part(word) if parts == [word] else b"".join([self[p] for p in parts])
+            else:
+                ids = b"".join(map(by.encode_part, by.split(by.normalize(word))))
+        self[word] = ids
+        return ids
+
+
 @lru_cache(maxsize=2)
 def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
