@@ -4,7 +4,7 @@ The stages run in order, each on all that the one before kept:
 
 1. toxicity: documents that the classifier rejects go;
 2. near_duplicates: one document of each group of near-duplicates stays;
-3. repeated_text: passages of 400 bytes or more that occur elsewhere are cut out;
+3. repeated_text: passages of about 50 words or more that occur elsewhere are cut out;
 4. pseudonyms: personal data is replaced by format-preserving pseudonyms;
 5. packing: what is left is tokenised and packed into sequences of 2048 tokens.
 
@@ -27,6 +27,10 @@ from domus.session import work_dir
 from domus.sources.tables import read_table
 
 
+#: Bytes from which a passage that occurs elsewhere is cut: 50 words take about as many.
+REPEATED_BYTES = 280
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     model = train_toxicity(read_table(spark, data_dir, "documents", ["doc_id", "text"]),
                            read_table(spark, data_dir, "labels"))
@@ -42,7 +46,7 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     # Other columns may have the names of the operator's results, so they are numbered meanwhile.
     names = [c if c.lower() in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)]
     left = F.transform(F.array(F.col("text").cast("binary")), lambda raw: _without(raw, F.col("removed")))[0]
-    cut = remove_repeated_text(docs.toDF(*names)).withColumn(
+    cut = remove_repeated_text(docs.toDF(*names), length=REPEATED_BYTES).withColumn(
         "text", F.when(F.size("removed") > 0, left).otherwise(F.col("text")))
     return _measured(cut.select(*names).toDF(*docs.columns))
 
