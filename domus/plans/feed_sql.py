@@ -417,3 +417,26 @@ SELECT f.listing_id, t.source_file, t.source_line, n.price AS price_text,
 FROM {_CLEANED} f JOIN {_TRACED} t ON t.listing_id IS NOT DISTINCT FROM f.listing_id
 JOIN {NEWEST} n ON n.listing_id IS NOT DISTINCT FROM f.listing_id
 """
+
+QUALITY_ALERTS_SQL = f"""
+WITH c AS (
+  SELECT load_id, count(*)::DOUBLE AS n, count(*) FILTER (WHERE listing_id IS NULL) AS null_ids,
+    count(*) FILTER (WHERE trim(price) <> '' AND {price('price')} IS NULL) AS bad_price,
+    count(*) FILTER (WHERE trim(listing_date) <> '' AND {listing_date('listing_date')} IS NULL) AS bad_date,
+    count(*) FILTER (WHERE {listing_date('listing_date')} > {AS_OF}) AS future_date
+  FROM listing_feed GROUP BY load_id
+), v AS (
+  SELECT load_id, 'rows' AS metric, n AS value FROM c
+  UNION ALL SELECT load_id, 'null_ids', null_ids / n FROM c UNION ALL SELECT load_id, 'bad_price', bad_price / n FROM c
+  UNION ALL SELECT load_id, 'bad_date', bad_date / n FROM c UNION ALL SELECT load_id, 'future_date', future_date / n FROM c
+), u AS (
+  SELECT a.load_id, a.metric, any_value(a.value) AS value, CASE WHEN count(b.value) >= 3 THEN median(b.value) END AS usual
+  FROM v a LEFT JOIN v b ON a.metric = b.metric AND b.load_id < a.load_id GROUP BY a.load_id, a.metric
+), s AS (
+  SELECT u.load_id, u.metric, any_value(u.value) AS value, any_value(u.usual) AS usual, median(abs(b.value - u.usual)) AS spread
+  FROM u LEFT JOIN v b ON u.metric = b.metric AND b.load_id < u.load_id GROUP BY u.load_id, u.metric
+)
+SELECT *, coalesce(abs(value - usual) > 5 * spread
+                   AND abs(value - usual) > CASE metric WHEN 'rows' THEN 0.2 * usual ELSE 0.02 END, false) AS alert
+FROM s
+"""

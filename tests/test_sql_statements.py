@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from domus.plans import feed, feed_sql, gold, gold_sql, lineage, reports, reports_sql
+from domus.plans import alerts, feed, feed_sql, gold, gold_sql, lineage, reports, reports_sql
 from tests.compare import assert_same, duck_tables
 
 CASES = {
@@ -61,6 +61,7 @@ CASES = {
     "out_of_order_loads": (feed.out_of_order_loads, feed_sql.OUT_OF_ORDER_LOADS_SQL),
     "listing_arrival_delay": (feed.listing_arrival_delay, feed_sql.LISTING_ARRIVAL_DELAY_SQL),
     "silver_listings": (feed.silver_listings, feed_sql.SILVER_LISTINGS_SQL),
+    "quality_alerts": (alerts.quality_alerts, feed_sql.QUALITY_ALERTS_SQL),
     "imputation_report": (lineage.imputation_report, feed_sql.IMPUTATION_REPORT_SQL),
     "trace_listing_price": (lineage.trace_listing_price, feed_sql.TRACE_LISTING_PRICE_SQL),
 }
