@@ -1,16 +1,19 @@
 """Format-preserving pseudonyms for personal data in texts, by a keyed Feistel network.
 
-Card numbers, phone numbers, IP addresses, dates, e-mail names and access keys are
-found, validated, and replaced by others of the same format: a card number keeps its
-length, spacing and a right check digit, a date stays a real date of the same twenty
-years.  Dates with slashes are read month first, or day first where only that is a date.
+Card and account numbers, social security numbers, phone numbers, IP addresses, dates,
+e-mail names, passwords and access keys are found, validated, and replaced by others of
+the same format: card and account numbers keep their length, spacing and right check
+digits, a date stays a real date of the same twenty years.  Dates with slashes are read
+month first, or day first where only that is a date.
 To keep the two apart, the first twelve days of a month and its later days each change
 among themselves.  The replacement is a permutation under a secret key.  Equal values therefore
 stay equal across documents, different ones stay different, and only the key's
 holder can link them back.  What fails validation stays as it is.
 
-Only built-in column functions run, and nothing is shuffled.  Defined results: a
-null text stays null with no replacements, an empty text stays empty.
+Only built-in column functions run, and nothing is shuffled.  The key reaches the tasks
+as the value of a subquery, so that neither plans nor event logs show it.  Defined
+results: a null text stays null with no replacements, an empty text stays empty, and an
+empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -27,10 +30,21 @@ ROUNDS = 8
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])"
 SECRET_NAME = r"(?i:password|passwd|secret|token|api_key)\s{0,3}[=:]\s{0,3}[\"']?"
-SECRET = SECRET_NAME + r"[A-Za-z0-9_.+/=&!@#$%^*~?:-]{8,}"
+#: Prose puts a colon after "secret" and "token" too, so short words after those need a digit.
+SECRET = (SECRET_NAME + r"(?:(?<=(?i:passw(?:or)?d|api_key)[\s=:\"']{1,8})|(?=[^\s0-9]{0,7}[0-9])|(?=\S{8}))"
+          r"[A-Za-z0-9_.+/=&!@#$%^*~?:-]+")
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
-DATE = r"(?<![0-9/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9/-])"
+ADDRESS_6 = (r"(?<![0-9A-Za-z:])(?=[A-Fa-f:]*[0-9])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+             r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![0-9A-Za-z:])")
+DATE = (r"(?<![0-9/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}"
+        r"|[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4})(?![0-9/-])")
+#: Numbers never given out: areas 000, 666 and from 900 on, group 00, serial 0000.
+SOCIAL_SECURITY = r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"
+#: An international bank account number: country, two check digits, and groups of four.
+ACCOUNT = (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 PHONE = r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
+#: Numbers as dialled inside a country, after a zero: pairs of digits, or an area code and one or two groups.
+NATIONAL = (r"(?<![0-9+./-])0[1-9](?:(?:[ .-][0-9]{2}){4}|[0-9]{1,3}[ /-][0-9]{3,4}[ -]?[0-9]{2,5})(?![0-9]|[./-][0-9])")
 #: Country codes, and a zero in brackets that is only dialled inside the country.
 COUNTRY = (r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
            r"(?:[ .-]?\(0\))?[ .-]?")
@@ -47,11 +61,14 @@ CARD = f"(?<![0-9])(?:{RUN}|{SIX_IN_THE_MIDDLE}|{FOURS}|{OTHER_GROUPS})"
 DIGIT = f"(?:(?:[ ./-]|\\)[ -]?| ?\\(){NEXT}(?!{FOURS}))?[0-9]"
 INTERNATIONAL = (f"(?<![0-9+])(?:(?=\\+3[34]){COUNTRY}[0-9](?:{DIGIT}){{8}}|(?=\\+1){COUNTRY}\\(?[0-9](?:{DIGIT}){{9}}"
                  f"|(?!\\+1){COUNTRY}\\(?[0-9](?:{DIGIT}){{5,12}})(?![0-9])")
-ANY = "|".join((EMAIL, ACCESS_KEY, SECRET, ADDRESS, DATE, PHONE, INTERNATIONAL, CARD))
-
-DATE_FORMATS = {"-": ("yyyy-MM-dd",), ".": ("dd.MM.yyyy",), "/": ("MM/dd/yyyy", "dd/MM/yyyy")}
-#: Spans of twenty years with five leap days start in 1901 and end in 2080.
-FIRST_DAY, LAST_DAY = "1901-01-01", "2080-12-31"
+ANY = "|".join((EMAIL, ACCESS_KEY, SECRET, ACCOUNT, ADDRESS, ADDRESS_6, DATE, SOCIAL_SECURITY, PHONE, NATIONAL,
+                INTERNATIONAL, CARD))
+
+#: The first that fits a date counts.
+DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "d.M.yyyy", "MM/dd/yyyy", "dd/MM/yyyy", "M/d/yyyy", "d/M/yyyy",
+                "yyyy/MM/dd", "yyyy/M/d")
+#: Dates change within spans of twenty years, counted from this day; this first span has five leap days.
+FIRST_DAY = "1901-01-01"
 #: A span has 48 * 60 days up to the twelfth of a month, and 75 * 59 later ones.
 EARLY_DAYS, LATE_DAYS = (48, 60), (75, 59)
 #: How many later days of four years come before each of their months; the fourth is a leap year.
@@ -63,7 +80,7 @@ def _let(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), then)[0]
 
 
-def permuted(values: Column, sizes: Column, key: str) -> Column:
+def permuted(values: Column, sizes: Column, key: Column) -> Column:
     """A keyed permutation of an array of numbers, each from 0 to below its size.
 
     The halves take turns: each number of one half moves on, round its size, by a
@@ -73,7 +90,7 @@ def permuted(values: Column, sizes: Column, key: str) -> Column:
 
     def turn(state: Column, number: Column) -> Column:
         moved = F.transform(state["one"], lambda value, i: F.pmod(value + F.conv(F.substring(F.sha2(F.concat_ws(
-            "|", F.lit(key), number.cast("string"), i.cast("string"), F.size(state["other"]).cast("string"),
+            "|", key, number.cast("string"), i.cast("string"), F.size(state["other"]).cast("string"),
             F.array_join(state["other"].cast("array<string>"), ",")), 256), 1, 12), 16, 10).cast("long"),
             F.get(state["one_sizes"], i)))
         return F.struct(state["other"].alias("one"), moved.alias("other"),
@@ -93,7 +110,7 @@ def _refilled(value: Column, letters: Column) -> Column:
     ).otherwise(c)), ""))
 
 
-def _same_kind(value: Column, key: str) -> Column:
+def _same_kind(value: Column, key: Column) -> Column:
     """Every letter and digit replaced by another of its kind."""
 
     def low(code: Column) -> Column:
@@ -115,7 +132,7 @@ def luhn_sum(digits: Column, doubled: int) -> Column:
         F.lit(0), lambda total, d: total + d) % 10
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: Column) -> Column:
     def changed(card: Column, digits: Column) -> Column:
         payload = F.substring(digits, F.lit(1), F.char_length(digits) - 1)
         return _let(_same_kind(payload, key), lambda new: _refilled(card, F.split(
@@ -147,20 +164,67 @@ def _card(value: Column, key: str) -> Column:
     return F.coalesce(found, F.when(one_card, checked(value)), value)
 
 
-def _phone(value: Column, key: str) -> Column:
-    """The national digits change, the country code stays."""
-    country = F.regexp_extract(value, rf"^(?:{COUNTRY}|1[ .-]?)?", 0)
+def _account_remainder(letters: Column) -> Column:
+    """An account number, its first four characters moved to the end, modulo 97; a letter counts as 10 to 35."""
+    return F.aggregate(F.split(letters, ""), F.lit(0), lambda rest, c: F.when(
+        c.rlike("[0-9]"), rest * 10 + F.ascii(c) - 48).otherwise(rest * 100 + F.ascii(c) - 55) % 97)
+
+
+def _account(value: Column, key: Column) -> Column:
+    """The pseudonym of a bank account number, or null if no check digits are right.
+
+    Capitals or digits behind the number can look like more of its groups, so the
+    longest run of groups with right check digits counts.
+    """
+    groups = F.regexp_extract_all(value, F.lit("[A-Z0-9]+ ?"), F.lit(0))
+
+    def plain(text: Column) -> Column:
+        return F.regexp_replace(text, " ", "")
+
+    def changed(number: Column) -> Column:
+        country = F.substring(number, 1, 2)
+        return _let(_same_kind(F.substring(plain(number), F.lit(5), F.char_length(number)), key), lambda new: _refilled(
+            number, F.split(F.concat(country, F.lpad((98 - _account_remainder(F.concat(new, country, F.lit("00"))))
+                                                     .cast("string"), 2, "0"), new), "")))
+
+    heads = F.transform(F.sequence(F.size(groups), F.lit(1), F.lit(-1)), lambda n: F.array_join(F.slice(groups, 1, n), ""))
+    right = F.filter(heads, lambda head: (F.char_length(plain(head)) > 11) & (_account_remainder(F.concat(
+        F.substring(plain(head), F.lit(5), F.char_length(head)), F.substring(head, 1, 4))) == 1))
+    return _let(F.get(right, F.lit(0)), lambda head: F.when(head.isNotNull(), F.concat(
+        changed(head), F.substring(value, F.char_length(head) + 1, F.char_length(value)))))
+
+
+def _social_security(value: Column, key: Column) -> Column:
+    """Another number that can be given out."""
+    parts = F.split(value, "-").cast("array<bigint>")
+    numbers = _let(parts, lambda p: F.array(p[0] - F.when(p[0] > 666, 2).otherwise(1), p[1] - 1, p[2] - 1))
+    sizes = F.array(*(F.lit(n).cast("long") for n in (898, 99, 9999)))
+    return _let(permuted(numbers, sizes, key), lambda n: F.format_string(
+        "%03d-%02d-%04d", n[0] + F.when(n[0] > 664, 2).otherwise(1), n[1] + 1, n[2] + 1))
+
+
+def _phone(value: Column, key: Column) -> Column:
+    """The national digits change; the country code, or the zero in its place and one digit, stays."""
+    country = F.regexp_extract(value, rf"^(?:{COUNTRY}|1[ .-]?|0[1-9])?", 0)
     return F.concat(country, _same_kind(F.substring(value, F.char_length(country) + 1, F.char_length(value)), key))
 
 
-def _address(value: Column, key: str) -> Column:
+def _address(value: Column, key: Column) -> Column:
     parts = F.split(value, r"\.").cast("array<bigint>")
     return F.when(F.array_max(parts) < 256, F.array_join(permuted(
         parts, F.array_repeat(F.lit(256).cast("long"), 4), key).cast("array<string>"), ".")).otherwise(value)
 
 
-def _moved_day(day: Column, key: str) -> Column:
-    """Another day of the same twenty years, also up to the twelfth of its month or also later."""
+def _address_6(value: Column, key: Column) -> Column:
+    """Every hexadecimal digit changes; an address keeps its groups, and capitals if it has any."""
+    digits = F.transform(F.split(F.regexp_replace(value, ":", ""), ""), lambda c: F.conv(c, 16, 10).cast("long"))
+    new = _let(digits, lambda d: permuted(d, F.transform(d, lambda _: F.lit(16).cast("long")), key))
+    written = _refilled(value, F.transform(new, lambda d: F.conv(d.cast("string"), 10, 16)))
+    return F.when(value.rlike("[A-F]"), written).otherwise(F.lower(written))
+
+
+def _moved_day(day: Column, key: Column) -> Column:
+    """Another day of the first twenty years, also up to the twelfth of its month or also later."""
     first = F.lit(FIRST_DAY).cast("date")
     months = (F.year(day) - 1901) * 12 + F.month(day) - 1
 
@@ -185,44 +249,54 @@ def _moved_day(day: Column, key: str) -> Column:
         _let(moved(late_number, LATE_DAYS), late))
 
 
-def _date(value: Column, key: str) -> Column:
-    def changed(form: str) -> Column:
-        day = F.try_to_timestamp(value, F.lit(form)).cast("date")
-        return _let(day, lambda d: F.when(d.between(F.lit(FIRST_DAY).cast("date"), F.lit(LAST_DAY).cast("date")),
-                                          F.date_format(_moved_day(d, key), form)))
+def _date(value: Column, key: Column) -> Column:
+    """Another day of the same twenty years, in the same format; no date stays as it is."""
+    read = F.coalesce(*(_let(F.try_to_timestamp(value, F.lit(form)).cast("date"), lambda d: F.when(
+        d.isNotNull(), F.struct(d.alias("day"), F.lit(form).alias("form")))) for form in DATE_FORMATS))
+
+    def changed(found: Column) -> Column:
+        span = (F.floor((F.year(found["day"]) - 1901) / 20) * 240).cast("int")
+        once = _let(F.add_months(found["day"], -span), lambda d: _moved_day(d, key))
+        # 1900 and 2100 lack the leap day of the first span; the day that would move there moves on.
+        there = lambda d: F.add_months(d, span)
+        moved = _let(once, lambda d: F.when(F.day(there(d)) == F.day(d), there(d)).otherwise(there(_moved_day(d, key))))
+        return F.call_function("date_format", moved, found["form"])
 
-    found = F.lit(None).cast("string")
-    for mark, forms in DATE_FORMATS.items():
-        found = F.when(F.contains(value, F.lit(mark)), F.coalesce(*map(changed, forms), value)).otherwise(found)
-    return found
+    return _let(read, lambda found: F.when(found.isNotNull(), changed(found)).otherwise(value))
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one piece of personal data, by its format."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
+    after = lambda head: F.substring(value, F.char_length(head) + 1, F.char_length(value))
     name = F.substring_index(value, "@", 1)
     opening = F.regexp_extract(value, f"^(?:AKIA|{SECRET_NAME})", 0)
-    return (F.when(whole(ACCESS_KEY) | whole(SECRET), F.concat(opening, _same_kind(
-                F.substring(value, F.char_length(opening) + 1, F.char_length(value)), key)))
-            .when(F.contains(value, F.lit("@")), F.concat(
-                _same_kind(name, key), F.substring(value, F.char_length(name) + 1, F.char_length(value))))
-            .when(whole(ADDRESS), _address(value, key)).when(whole(DATE), _date(value, key))
-            .when(whole(PHONE) | whole(INTERNATIONAL), _phone(value, key)).otherwise(_card(value, key)))
+    # What only looks like the start of an account number can stand before a card number.
+    no_account = F.regexp_extract(value, "^[A-Z]{2}[0-9]{2} ", 0)
+    return (F.when(whole(ACCESS_KEY) | whole(SECRET), F.concat(opening, _same_kind(after(opening), key)))
+            .when(F.contains(value, F.lit("@")), F.concat(_same_kind(name, key), after(name)))
+            .when(whole(ADDRESS), _address(value, key)).when(whole(ADDRESS_6), _address_6(value, key))
+            .when(whole(DATE), _date(value, key)).when(whole(SOCIAL_SECURITY), _social_security(value, key))
+            .when(whole(PHONE) | whole(NATIONAL) | whole(INTERNATIONAL), _phone(value, key))
+            .otherwise(F.coalesce(F.when(whole(ACCOUNT), _account(value, key)),
+                                  F.concat(no_account, _card(after(no_account), key)))))
 
 
 def pseudonymise(documents: DataFrame, key: str, text: str = "text", count: str | None = None) -> DataFrame:
-    """Replace the personal data in column ``text``; ``count`` names a new column for how many were found.
+    """Replace the personal data in column ``text``; ``count`` names a column for how many values were found.
 
-    All other columns stay as they are.
+    A column that already has the name ``count`` is replaced; all others stay as they are.
     """
     value = F.col(text)
+    secret = documents.sparkSession.createDataFrame([(key,)], "key string").scalar()
     # Every pattern needs one of these; texts without them have nothing to look for.
     worth = value.rlike("[0-9@=:]|AKIA")
     found = F.regexp_extract_all(value, F.lit(f"({ANY})"), 0)
     between = F.split(value, ANY, -1)
-    changed = F.array_join(F.zip_with(between, F.transform(found, lambda v: pseudonym(v, key)),
+    own = "_" * (1 + max(map(len, documents.columns)))  # a name that no other column has
+    changed = F.array_join(F.zip_with(between, F.transform(found, lambda v: pseudonym(v, F.col(own))),
                                       lambda kept, new: F.concat(kept, F.coalesce(new, F.lit("")))), "")
     columns = {text: F.when(worth, changed).otherwise(value)}
     if count:
         columns[count] = F.when(worth, F.size(found)).otherwise(0).cast("long")
-    return documents.withColumns(columns)
+    return documents.withColumn(own, secret).withColumns(columns).drop(own)
