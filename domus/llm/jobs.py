@@ -66,12 +66,16 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without passages of 400 bytes or more that occur elsewhere."""
+    """What is left of every document without passages of 400 bytes or more that occur elsewhere.
+
+    Column ``text`` is the text left; where a cut splits a character, U+FFFD stands for what remains of it.
+    """
     documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     return remove_repeated_text(documents).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
