@@ -440,3 +440,51 @@ SELECT *, coalesce(abs(value - usual) > 5 * spread
                    AND abs(value - usual) > CASE metric WHEN 'rows' THEN 0.2 * usual ELSE 0.02 END, false) AS alert
 FROM s
 """
+
+_PROPERTY = ["property_type", "surface_m2", "num_rooms", "num_bathrooms", "floor", "year_built", "condition",
+             "heating_type", "parking", "energy_rating"]
+
+GOLD_HISTORY_STAR_SQL = f"""
+WITH texts AS ({STANDARDIZE_TEXT_FIELDS_SQL}), measures AS ({PARSE_NUMERIC_FIELDS_SQL}), prices AS ({PARSE_PRICE_SQL}),
+d AS (
+  SELECT f.source_file, f.source_line, f.listing_id, f.ingestion_timestamp, p.price,
+    {', '.join(f'last_value({c} IGNORE NULLS) OVER w AS {c}' for c in _PROPERTY)},
+    row_number() OVER (PARTITION BY f.listing_id ORDER BY f.ingestion_timestamp, f.source_file, f.source_line) AS pos
+  FROM (SELECT source_file, source_line, listing_id, ingestion_timestamp FROM {_DELIVERIES}) f
+  JOIN (SELECT * EXCLUDE (listing_id, country, city, neighborhood) FROM texts) t USING (source_file, source_line)
+  JOIN (SELECT * EXCLUDE (listing_id) FROM measures) m USING (source_file, source_line)
+  JOIN (SELECT * EXCLUDE (listing_id) FROM prices) p USING (source_file, source_line)
+  WINDOW w AS (PARTITION BY f.listing_id ORDER BY f.ingestion_timestamp, f.source_file, f.source_line
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), s AS (
+  SELECT *, pos = 1 OR {' OR '.join(f'{c} IS DISTINCT FROM lag({c}) OVER w' for c in _PROPERTY)} AS starts
+  FROM d WINDOW w AS (PARTITION BY listing_id ORDER BY pos)
+), v AS (
+  SELECT *, (sum(starts::INTEGER) OVER (PARTITION BY listing_id ORDER BY pos))::INTEGER AS version FROM s
+), spans AS (
+  SELECT listing_id, version, ingestion_timestamp AS valid_from,
+    lead(ingestion_timestamp) OVER (PARTITION BY listing_id ORDER BY version) AS valid_to
+  FROM v WHERE starts
+)
+SELECT source_file, source_line, listing_id, price, version, valid_from, valid_to, {', '.join(_PROPERTY)}
+FROM v JOIN spans USING (listing_id, version)
+"""
+
+_COMPARED = ["property_type", "country", "city", "neighborhood", "surface_m2", "num_rooms", "num_bathrooms", "floor",
+             "year_built", "price", "listing_date", "condition", "heating_type", "parking", "energy_rating",
+             "listing_year", "listing_month", "listing_quarter", "price_per_m2", "property_age", "days_on_market"]
+
+CLEANED_LAYER_CHANGES_SQL = f"""
+WITH earlier_loads AS (
+  SELECT * FROM listing_feed WHERE load_id IS DISTINCT FROM (SELECT max(load_id) FROM listing_feed)
+), o AS ({SILVER_LISTINGS_SQL.replace('listing_feed', 'earlier_loads')}), n AS ({SILVER_LISTINGS_SQL}),
+b AS (
+  SELECT coalesce(o.listing_id, n.listing_id) AS listing_id,
+    CASE WHEN o.processed_at IS NULL THEN 'added' WHEN n.processed_at IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    list_filter([{', '.join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _COMPARED)}],
+                lambda x: x IS NOT NULL) AS differing
+  FROM o FULL JOIN n ON coalesce('=' || o.listing_id, '') = coalesce('=' || n.listing_id, '')
+)
+SELECT listing_id, change, CASE WHEN change = 'changed' THEN differing ELSE [] END AS changed_columns
+FROM b WHERE len(differing) > 0
+"""

@@ -81,6 +81,15 @@ def run_medallion(spark: SparkSession, input_folder: str | None, output_root: st
     return out
 
 
+def run_report(run: DataFrame) -> DataFrame:
+    """The result of ``run_medallion`` as (kind, name, value): ``rows`` of each table, ``failures`` of each check."""
+    checks = F.col("layer") == "checks"
+    table = F.when(F.col("layer") == "gold", F.col("name")).otherwise(F.col("layer"))
+    return run.select(F.when(checks, "failures").otherwise("rows").alias("kind"),
+                      F.when(checks, F.replace("name", F.lit("listing_feed"), F.lit("bronze"))).otherwise(table).alias("name"),
+                      "value")
+
+
 def _count(layer: str, name: str, df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("value")).select(
         F.lit(layer).alias("layer"), F.lit(name).alias("name"), "value")

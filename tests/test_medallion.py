@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from domus.operators.quality import QualityGateError
-from domus.plans.medallion import run_medallion
+from domus.plans.medallion import run_medallion, run_report
 from domus.sources.tables import snapshot_ids
 
 HEADER = ("listing_id,property_type,country,city,neighborhood,surface_m2,num_rooms,num_bathrooms,floor,"
@@ -31,6 +31,9 @@ def test_run_and_rebuild_one_layer(spark, tmp_path):
     assert first[("bronze", "bronze_listings")] == 3 and first[("silver", "stg_listings")] == 3
     assert first[("gold", "dim_location")] == 3 and first[("gold", "dim_time")] == 3
     assert all(v == 0 for (layer, _), v in first.items() if layer == "checks")
+    report = {(r.kind, r.name): r.value for r in run_report(run_medallion(spark, None, lake, layers=("checks",))).collect()}
+    assert len(report) == 23 and report[("rows", "bronze")] == report[("rows", "fact_listings")] == 3
+    assert report[("failures", "bronze.listing_id.unique")] == 0
     again = {(r.layer, r.name): r.value for r in run_medallion(spark, None, lake, layers=("gold",)).collect()}
     assert again[("gold", "fact_listings")] == 3
     assert len(snapshot_ids(spark, lake, "fact_listings")) == 2

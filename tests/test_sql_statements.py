@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from domus.plans import alerts, feed, feed_sql, gold, gold_sql, lineage, reports, reports_sql
+from domus.plans import (alerts, feed, feed_sql, gold, gold_sql, history_star, layer_changes, lineage, reports,
+                         reports_sql)
 from tests.compare import assert_same, duck_tables
 
 CASES = {
@@ -64,6 +65,8 @@ CASES = {
     "quality_alerts": (alerts.quality_alerts, feed_sql.QUALITY_ALERTS_SQL),
     "imputation_report": (lineage.imputation_report, feed_sql.IMPUTATION_REPORT_SQL),
     "trace_listing_price": (lineage.trace_listing_price, feed_sql.TRACE_LISTING_PRICE_SQL),
+    "gold_history_star": (history_star.gold_history_star, feed_sql.GOLD_HISTORY_STAR_SQL),
+    "cleaned_layer_changes": (layer_changes.cleaned_layer_changes, feed_sql.CLEANED_LAYER_CHANGES_SQL),
 }
 
 TABLES = ["listing_feed", "listing_clean", "csv_lines"]
