@@ -14,8 +14,10 @@ from domus.session import stage
 
 POSITION = ["longitude_e6", "latitude_e6"]
 
-#: Sides of the cubes searched for neighbours, in metres; the last reaches around the globe.
-SEARCH_SIDES_M = [400 * 2 ** k for k in range(17)]
+#: How far neighbours are searched for, in metres, step by step; the last reaches around the globe.
+SEARCH_REACH_M = [400 * 2.0 ** k for k in range(-8, 17)]
+#: The search starts no farther than this, whatever lies there.
+FIRST_REACH_M = 400
 
 
 def with_positions(listings: DataFrame, points: DataFrame) -> DataFrame:
@@ -63,17 +65,25 @@ def locate(positions: DataFrame, areas: DataFrame) -> DataFrame:
             .groupBy(*POSITION).agg(F.min("area_id").alias("area_id")))
 
 
-def nearest_listings(listings: DataFrame, kind: str, value: str, count: int = 5,
-                     sides_m: list[int] = SEARCH_SIDES_M) -> DataFrame:
+def _first_reach(homes: DataFrame, axes: list[str]) -> float:
+    """The greatest reach up to FIRST_REACH_M at which an occupied cube holds two positions or fewer on average."""
+    near = [r for r in SEARCH_REACH_M if r <= FIRST_REACH_M]
+    cubes = [F.approx_count_distinct(F.xxhash64("__kind", *[F.floor(F.col(a) / F.lit(2 * r)) for a in axes])) for r in near]
+    positions, *occupied = homes.agg(F.count(F.lit(1)), *[c.alias(f"at_{k}") for k, c in enumerate(cubes)]).first()
+    return max((r for r, n in zip(near, occupied) if positions <= 2 * n), default=near[0])
+
+
+def nearest_listings(listings: DataFrame, kind: str, value: str, count: int = 5) -> DataFrame:
     """Add ``nearest``: the ``count`` nearest other listings of the same ``kind``, nearest first.
 
     Each is a struct (cm, listing_id, value); equal distances go by listing id.  Listings need
     coordinates (see ``with_positions``).
 
-    A position is settled as soon as enough listings lie less than a cube's side away, as all of
-    those are in its own and the touching cubes.  The others go on to cubes twice as
-    wide.  These have few others around them, so however dense a town is, only a few
-    positions at its edge are compared with all of it.
+    A position is settled as soon as enough listings lie within reach.  All of those are in the
+    two cubes along each axis, twice as wide as the reach, that it extends into.  The others go on to
+    twice the reach.  These have few others around them, so however dense a town is, only a
+    few positions at its edge are compared with all of it.  The first reach is the smaller the
+    denser positions lie, so that each meets about as many in a large table as in a small one.
     """
     place = ["__kind", *POSITION]
     # A text for every kind, so that missing kinds are equal too.
@@ -89,22 +99,24 @@ def nearest_listings(listings: DataFrame, kind: str, value: str, count: int = 5,
     # A row is small but is compared with many others, so rows are dealt out by number, not by size.
     tasks = int(listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     open_places, found = homes.drop("homes"), None
-    for side in sides_m:
-        last = side == sides_m[-1]
-        cubes = {f"{a}_cube": F.floor(F.col(a) / F.lit(float(side))).cast("int") for a in axes}
-        around = open_places.repartition(tasks, *place).withColumns(cubes)
-        for cube in cubes:
-            around = around.withColumn(cube, F.explode(F.array(*[F.col(cube) + step for step in (-1, 0, 1)])))
+    start = _first_reach(homes, axes)
+    for reach in [r for r in SEARCH_REACH_M if r >= start]:
+        last = reach == SEARCH_REACH_M[-1]
+        cube = lambda metres: F.floor(metres / F.lit(2 * reach)).cast("int")
+        cubes = {f"{a}_cube": cube(F.col(a)) for a in axes}
+        around = open_places.repartition(tasks, *place).withColumns({f"{a}_cube": cube(F.col(a) - F.lit(reach)) for a in axes})
+        for name in cubes:
+            around = around.withColumn(name, F.explode(F.array(F.col(name), F.col(name) + 1)))
         here, there = around.alias("here"), homes.withColumns(cubes).alias("there")
         same = [F.col(f"here.{c}") == F.col(f"there.{c}") for c in ["__kind", *cubes]]
         apart = sum((F.pow(F.col(f"here.{a}") - F.col(f"there.{a}"), 2) for a in axes), F.lit(0.0))
         if not last:
-            same.append(apart <= float(side) ** 2)
+            same.append(apart <= reach ** 2)
         met = here.join(there, same).select(
             F.struct(*[f"here.{c}" for c in place]).alias("__from"), "there.homes",
             great_circle_cm(*[f"{side}.{c}" for side in ("here", "there") for c in POSITION]).alias("cm"))
         if not last:
-            met = met.where(F.col("cm") < 100 * side)
+            met = met.where(F.col("cm") < 100 * reach)
         closest = Window.partitionBy("__from").orderBy("cm", "listing_id")
         best = (met.select("__from", "cm", F.inline("homes")).withColumn("__rank", F.row_number().over(closest))
                 .where(F.col("__rank") <= wanted).groupBy("__from")

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from domus.operators.places import locate, nearest_listings, with_positions
+from domus.operators.places import _first_reach, locate, nearest_listings, with_positions
 from domus.plans import places, places_sql
 from tests.compare import assert_same, duck_tables
 
@@ -85,3 +85,11 @@ def test_neighbours_equal_all_pairs(spark):
         near = sorted((int(100 * metres(at, o[3:]) + 0.5), o[0]) for o in rows if o[1] == kind and o[0] != i)
         expected[i] = [n for _, n in near[:5]]
     assert {r["listing_id"]: [n["listing_id"] for n in r["nearest"]] for r in found.collect()} == expected
+
+
+def test_denser_positions_are_searched_less_far(spark):
+    """A square of 40 by 40 positions, one metre and one kilometre apart."""
+    def first_reach(metres):
+        at = spark.range(1600).selectExpr("'=house' AS __kind", f"id % 40 * {metres}.0D AS x", f"id DIV 40 * {metres}.0D AS y")
+        return _first_reach(at, ["x", "y"])
+    assert first_reach(1) < 2 and first_reach(1000) == 400
