@@ -8,6 +8,7 @@ use, so no join is needed to build it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,13 +97,13 @@ def dim_time(clean: DataFrame, run_ts: dt.datetime) -> DataFrame:
         _stamp(run_ts).alias("created_at"))
 
 
-def fact_listings(clean: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """One row per cleaned listing: four keys, four measures and the price segment."""
+def fact_listings(clean: DataFrame, run_ts: dt.datetime, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per cleaned listing: four keys, four measures and the price segment; ``carry`` names further columns to keep."""
     return clean.select(
         F.col("listing_id").alias("listing_key"), location_key().alias("location_key"),
         F.col("listing_id").alias("property_key"), dates.date_key("listing_date").alias("time_key"),
         "price", "price_per_m2", "surface_m2", "days_on_market",
-        price_segment("price").alias("price_segment"), _stamp(run_ts).alias("created_at"))
+        price_segment("price").alias("price_segment"), _stamp(run_ts).alias("created_at"), *carry)
 
 
 def build_star(clean: DataFrame, run_ts: dt.datetime) -> dict[str, DataFrame]:

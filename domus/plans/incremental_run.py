@@ -2,9 +2,10 @@
 
 The first run takes medians and modes and stores them; later runs fill missing values from
 these.  For every listing the position of its newest delivery is kept, valid or not, so an old row
-that arrives late changes nothing.  Listings are spread over buckets by their id, and a run
-rewrites only the buckets in which a listing changed.  The location and time dimensions come
-from totals, to which a run adds its new rows and from which it takes those they replace.
+that arrives late changes nothing.  A run writes only the listings that changed, and notes their ids so
+that their older rows no longer count; every so many runs the tables are written anew without those rows.
+The location and time dimensions come from totals, to which a run adds its new rows and from which it takes
+those they replace.
 
 A run shows its result all at once (see ``domus.sources.versions``).  Loads that are already
 stored are left out, so running again changes nothing.
@@ -26,9 +27,16 @@ from domus.plans.gold import DECLARED_CHECKS
 from domus.schema import DEFAULT_AS_OF, DEFAULT_RUN_TS, FEED_COLUMNS
 from domus.session import stage, work_dir
 from domus.sources.tables import read_table
-from domus.sources.versions import Versions, bucket_of
-
-BUCKETS = 16
+from domus.sources.versions import Versions
+
+#: After so many runs the tables that hold a row per listing are merged into one part.
+MERGED_RUNS = 16
+#: The column with the listing id in each of these tables.
+PER_LISTING = {"deliveries": "listing_id", "stg_listings": "listing_id", "fact_listings": "listing_key", "dim_property": "property_key"}
+#: Tables that note whose older rows no longer count.
+CHANGED_LISTINGS, WITHDRAWN_LOADS = "changed_listings", "withdrawn_loads"
+#: The loads that bronze holds, one part number each.
+STORED_LOADS = "stored_loads"
 #: Columns of the cleaned layer that the star schema is made from.
 STAR_INPUT = ("listing_id string, property_type string, country string, city string, neighborhood string, surface_m2 int, "
            "num_rooms int, num_bathrooms int, floor int, year_built int, price double, listing_date date, condition string, "
@@ -59,45 +67,73 @@ def _updated(versions: Versions, table: str, keys: list[str], added: DataFrame,
     return every.groupBy(*keys).agg(*[F.sum(c).cast(added.schema[c].dataType).alias(c) for c in sums]).where("listings > 0")
 
 
+def _next_part(versions: Versions) -> int:
+    return 1 + max(versions.numbers("stg_listings"), default=-1)
+
+
+def _listings(versions: Versions, table: str, schema: StructType) -> DataFrame:
+    return versions.current(table, schema, PER_LISTING[table], CHANGED_LISTINGS)
+
+
+def _by_day(fact: DataFrame) -> DataFrame:
+    """The fact's rows dealt out to files by date, so that filters on it skip most files."""
+    return fact.repartitionByRange("time_key").sortWithinPartitions("time_key")
+
+
+def _merge_parts(versions: Versions, shapes: dict[str, StructType]) -> None:
+    """Write the tables with a row per listing anew, without the rows that no longer count."""
+    newest = _next_part(versions) - 1
+    for table, shape in shapes.items():
+        rows = _listings(versions, table, shape)
+        versions.merge(table, _by_day(rows) if table == "fact_listings" else rows, newest)
+    versions.parts = {at: path for at, path in versions.parts.items() if at[0] != CHANGED_LISTINGS}
+
+
 def _replace_listings(versions: Versions, touched: DataFrame, rows: DataFrame, statistics,
                       as_of: dt.date, run_ts: dt.datetime) -> None:
     """Give the listings ``touched`` (listing_id) the deliveries ``rows``, or none, in every table; then check them."""
-    bucket = bucket_of("listing_id", BUCKETS)
-    changed = sorted(r[0] for r in touched.select(bucket).distinct().collect())
     where_kept = rows.select("listing_id", *DELIVERY)
-    before = versions.read("deliveries", where_kept.schema, changed)
-    versions.replace_parts("deliveries", join_null_safe(before, touched, ["listing_id"], "left_anti").unionByName(where_kept),
-                           bucket, changed, "ingestion_timestamp")
-
-    cleaned = stage(silver.finalize(silver.impute_rows(rows, as_of, statistics), as_of, run_ts, carry=["load_id"]))
-    before = versions.read("stg_listings", cleaned.schema, changed)
-    gone = join_null_safe(before, touched, ["listing_id"], "left_semi")
-    totals = _updated(versions, "location_totals", star.LOCATION, star.location_totals(cleaned), star.location_totals(gone))
+    cleaned = silver.finalize(silver.impute_rows(rows, as_of, statistics), as_of, run_ts, carry=["load_id"])
+    if len(versions.numbers(CHANGED_LISTINGS)) >= MERGED_RUNS:
+        shapes = _star_shapes(versions, run_ts)
+        _merge_parts(versions, {"deliveries": where_kept.schema, "stg_listings": cleaned.schema}
+                     | {table: shapes[table] for table in ("fact_listings", "dim_property")})
+    part = _next_part(versions)
+    gone = join_null_safe(_listings(versions, "stg_listings", cleaned.schema), touched, ["listing_id"], "left_semi")
+    if part:
+        gone = stage(gone)
+        versions.void(CHANGED_LISTINGS, touched, part)
+    versions.add("deliveries", where_kept, part)
+    versions.add("stg_listings", cleaned, part)
+    cleaned = versions.read("stg_listings", cleaned.schema, [part])
+
     per_day = lambda table: table.groupBy("listing_date").agg(F.count(F.lit(1)).alias("listings"))
-    days = _updated(versions, "day_totals", ["listing_date"], per_day(cleaned), per_day(gone))
-    totals, days = stage(totals), stage(days)
-    versions.replace_parts("stg_listings", join_null_safe(before, touched, ["listing_id"], "left_anti").unionByName(cleaned),
-                           bucket, changed, "listing_date")
-
-    now = versions.read("stg_listings", cleaned.schema, changed)
-    fact = join_null_safe(star.fact_listings(now, run_ts), now.select(F.col("listing_id").alias("listing_key"), "load_id"),
-                          ["listing_key"])
-    versions.replace_parts("fact_listings", fact, bucket_of("listing_key", BUCKETS), changed, "time_key")
-    versions.replace_parts("dim_property", star.dim_property(now, run_ts), bucket_of("property_key", BUCKETS), changed, "property_key")
+    totals = stage(_updated(versions, "location_totals", star.LOCATION, star.location_totals(cleaned), star.location_totals(gone)))
+    days = stage(_updated(versions, "day_totals", ["listing_date"], per_day(cleaned), per_day(gone)))
+    versions.add("fact_listings", _by_day(star.fact_listings(cleaned, run_ts, carry=["load_id"])), part)
+    versions.add("dim_property", star.dim_property(cleaned, run_ts), part)
     versions.replace("location_totals", totals)
     versions.replace("day_totals", days)
     versions.replace("dim_location", star.dim_location_of_totals(totals, run_ts))
     versions.replace("dim_time", star.dim_time(days, run_ts))
-    tables = star_tables(versions, run_ts) | {"listing_feed": versions.read("bronze", StructType.fromDDL("listing_id string"))}
+    tables = star_tables(versions, run_ts) | {"listing_feed": _bronze(versions, StructType.fromDDL("listing_id string, load_id bigint"))}
     versions.replace("quality_report", quality.run_checks(DECLARED_CHECKS, tables))
 
 
-def star_tables(versions: Versions, run_ts: dt.datetime = DEFAULT_RUN_TS) -> dict[str, DataFrame]:
-    """The stored star schema; its fact also has the load of each listing's delivery."""
+def _bronze(versions: Versions, schema: StructType) -> DataFrame:
+    return versions.current("bronze", schema, "load_id", WITHDRAWN_LOADS)
+
+
+def _star_shapes(versions: Versions, run_ts: dt.datetime) -> dict[str, StructType]:
     none = versions.spark.createDataFrame([], STAR_INPUT)
     shapes = {name: table.schema for name, table in star.build_star(none, run_ts).items()}
-    shapes["fact_listings"] = StructType(shapes["fact_listings"].fields + none.select("load_id").schema.fields)
-    return {name: versions.read(name, shape) for name, shape in shapes.items()}
+    return shapes | {"fact_listings": star.fact_listings(none, run_ts, carry=["load_id"]).schema}
+
+
+def star_tables(versions: Versions, run_ts: dt.datetime = DEFAULT_RUN_TS) -> dict[str, DataFrame]:
+    """The stored star schema; its fact also has the load of each listing's delivery."""
+    return {name: _listings(versions, name, shape) if name in PER_LISTING else versions.read(name, shape)
+            for name, shape in _star_shapes(versions, run_ts).items()}
 
 
 def empty_feed(spark: SparkSession) -> DataFrame:
@@ -110,18 +146,23 @@ def run_new_loads(spark: SparkSession, root: str, feed: DataFrame, as_of: dt.dat
                   run_ts: dt.datetime = DEFAULT_RUN_TS) -> Versions:
     """Take the loads of ``feed`` that are not stored yet into every table below ``root``."""
     versions = Versions.open(spark, root)
-    stored = versions.numbers("bronze")
+    stored = versions.numbers(STORED_LOADS)
     fresh = feed.select(*FEED_COLUMNS).where(~F.col("load_id").isin(stored)) if stored else feed.select(*FEED_COLUMNS)
     loads = sorted(r[0] for r in fresh.select("load_id").distinct().collect())
     if not loads:
         return versions
-    versions.replace_parts("bronze", fresh, F.col("load_id").cast("int"), loads, "listing_id")
+    part = _next_part(versions)
+    versions.add("bronze", fresh, part)
+    versions.parts |= {(STORED_LOADS, load): versions.parts["bronze", part] for load in loads}
 
-    rows = stage(silver.deduplicated_rows(versions.read("bronze", fresh.schema, loads), carry=["load_id"]))
+    rows = stage(silver.deduplicated_rows(versions.read("bronze", fresh.schema, [part]), carry=["load_id"]))
     statistics = _stored_statistics(versions, rows)
-    known = versions.read("deliveries", rows.select("listing_id", *DELIVERY).schema).select(
-        "listing_id", F.struct(*DELIVERY).alias("known"))
-    rows = stage(join_null_safe(rows, known, ["listing_id"], "left").where(newer_than("known")).drop("known"))
+    if versions.numbers("deliveries"):
+        known = _listings(versions, "deliveries", rows.select("listing_id", *DELIVERY).schema)
+        # Only the listings that came again, which are few beside all that are stored.
+        known = join_null_safe(known, rows.select("listing_id"), ["listing_id"], "left_semi").select(
+            "listing_id", F.struct(*DELIVERY).alias("known"))
+        rows = stage(join_null_safe(rows, known, ["listing_id"], "left").where(newer_than("known")).drop("known"))
     _replace_listings(versions, rows.select("listing_id"), rows, statistics, as_of, run_ts)
     versions.publish()
     return versions
@@ -134,12 +175,13 @@ def withdraw(spark: SparkSession, root: str, load_id: int, as_of: dt.date = DEFA
     Only these listings are cleaned again, with the stored statistics.
     """
     versions = Versions.open(spark, root)
-    if versions.parts.pop(("bronze", load_id), None) is None:
+    if versions.parts.pop((STORED_LOADS, load_id), None) is None:
         return versions
     shape = empty_feed(spark)
-    deliveries = versions.read("deliveries", shape.select("listing_id", *DELIVERY).schema)
+    versions.void(WITHDRAWN_LOADS, spark.createDataFrame([(load_id,)], "load_id bigint").coalesce(1), _next_part(versions))
+    deliveries = _listings(versions, "deliveries", shape.select("listing_id", *DELIVERY).schema)
     touched = stage(deliveries.where(F.col("load_id") == load_id).select("listing_id"))
-    left = join_null_safe(versions.read("bronze", shape.schema), touched, ["listing_id"], "left_semi")
+    left = join_null_safe(_bronze(versions, shape.schema), touched, ["listing_id"], "left_semi")
     rows = stage(silver.deduplicated_rows(left, carry=["load_id"]))
     _replace_listings(versions, touched, rows, _stored_statistics(versions, rows), as_of, run_ts)
     versions.publish()

@@ -1,29 +1,27 @@
 """Tables that change a part at a time, with all changes of a run becoming visible at once.
 
-A table is kept in numbered parts, for instance by a hash of its rows' key.  A run
-writes new folders for the parts it changes and leaves the others alone.  Last of all it
-stores a manifest, the list of every table's current parts.  Readers follow the newest
-complete manifest, so a run that fails half-way changes nothing, and may simply be run again.
-Nothing is ever deleted; parts that no manifest in use names can be expired.
+A table is kept in numbered parts.  A run adds a part with its new rows, and notes the keys
+whose older rows no longer count; the rows themselves stay where they are.  So a run writes
+about as much as it changes, however large the tables are.  Last of all it stores a manifest,
+the list of every table's parts.  Readers follow the newest complete manifest, so a run that
+fails half-way changes nothing, and may simply be run again.  Nothing is ever deleted; parts that
+no manifest in use names can be expired.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from domus.sources.tables import new_run_id, read_snapshot, write_snapshot
 
 MANIFEST = "manifest"
+#: The number of the part that a row was written to.
 PART = "__part"
-
-
-def bucket_of(key: str, buckets: int) -> Column:
-    """One of ``buckets`` part numbers, from a hash of the key; NULL keys share one."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+CHANGED = "changed_key"
 
 
 @dataclass
@@ -59,19 +57,27 @@ class Versions:
         path = write_snapshot(rows, self.root, table, self.run_id)
         self.parts = {at: p for at, p in self.parts.items() if at[0] != table} | {(table, 0): path}
 
-    def replace_parts(self, table: str, rows: DataFrame, part: Column, changed: list[int], sort_by: str) -> None:
-        """Store ``rows`` in place of the parts ``changed``, each row in the part that ``part`` numbers.
-
-        ``sort_by`` orders the rows of a part, so that filters on it skip parts of files.
-        """
-        path = write_snapshot(rows.withColumn(PART, part).repartition(PART).sortWithinPartitions(PART, sort_by),
-                              self.root, table, self.run_id, [PART])
-        stored = self.spark.read.schema(f"{PART} int").option("basePath", path).parquet(path)
-        filled = {r[0] for r in stored.select(PART).distinct().collect()}
-        for n in changed:
-            self.parts.pop((table, n), None)
-            if n in filled:
-                self.parts[table, n] = f"{path}/{PART}={n}"
+    def add(self, table: str, rows: DataFrame, part: int) -> None:
+        """Store ``rows`` as a further part of the table."""
+        self.parts[table, part] = write_snapshot(rows.withColumn(PART, F.lit(part)), self.root, table, self.run_id)
+
+    def void(self, changes: str, keys: DataFrame, part: int) -> None:
+        """Note the keys, the only column of ``keys``, whose rows in parts before this one no longer count."""
+        self.add(changes, keys.toDF(CHANGED), part)
+
+    def current(self, table: str, schema: StructType, key: str, changes: str) -> DataFrame:
+        """The table's rows but those whose ``key`` is in a later part of the table ``changes`` (see ``void``)."""
+        rows = self.read(table, StructType([*schema.fields, StructField(PART, IntegerType())]))
+        if not self.numbers(changes):
+            return rows.drop(PART)
+        later = self.read(changes, StructType([StructField(CHANGED, schema[key].dataType), StructField(PART, IntegerType())]))
+        later = later.select(F.col(CHANGED).alias("__key"), F.col(PART).alias("__later"))
+        return rows.join(later, F.col(key).eqNullSafe(F.col("__key")) & (F.col(PART) < F.col("__later")), "left_anti").drop(PART)
+
+    def merge(self, table: str, rows: DataFrame, part: int) -> None:
+        """Store ``rows`` as the only part of the table, in place of all up to now."""
+        path = write_snapshot(rows.withColumn(PART, F.lit(part)), self.root, table)
+        self.parts = {at: p for at, p in self.parts.items() if at[0] != table} | {(table, part): path}
 
     def publish(self) -> None:
         """Make all changes visible."""

@@ -65,3 +65,25 @@ def test_ties_late_rows_and_invalid_rows(spark, scratch):
     incremental_run.withdraw(spark, scratch, 2)
     incremental_run.withdraw(spark, scratch, 1)
     assert prices() == {}
+
+
+def test_a_run_writes_what_it_changes(spark, scratch, monkeypatch):
+    """Made-up deliveries: one of 400 listings comes again in each of six loads; parts are merged after every third run."""
+    monkeypatch.setattr(incremental_run, "MERGED_RUNS", 3)
+    schema = incremental_run.empty_feed(spark).schema
+    rows = [delivery(0, 0, n, f"l{n}") for n in range(400)]
+    incremental_run.run_new_loads(spark, scratch, spark.createDataFrame(rows, schema))
+    written = []
+    for load in range(1, 7):
+        new = spark.createDataFrame([delivery(load, load, 1, f"l{load % 4}", price=str(1000 + load))], schema)
+        now = incremental_run.run_new_loads(spark, scratch, new)
+        newest = max(now.numbers("stg_listings"))
+        written.append([spark.read.parquet(now.parts[table, newest]).count() for table in incremental_run.PER_LISTING])
+        assert len(now.numbers("fact_listings")) <= 4
+    assert written == [[1] * 4] * 6
+    incremental_run.withdraw(spark, scratch, 5)
+    incremental_run.run_new_loads(spark, scratch, spark.createDataFrame([delivery(5, 9, 1, "l0", price="7")], schema))
+    stored = Versions.open(spark, scratch)
+    prices = {r["listing_key"]: r["price"] for r in incremental_run.listings_with_dimensions(stored).collect()}
+    assert prices == {f"l{n}": 200000 for n in range(400)} | {"l0": 7, "l1": 1001, "l2": 1006, "l3": 1003}
+    assert incremental_run.star_tables(stored)["dim_location"].first()["listing_count_neighborhood"] == 400
